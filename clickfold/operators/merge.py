@@ -30,16 +30,15 @@ def add_counts(
     """Add ``delta`` clicks to ``stored`` rows with the same key.
 
     A match keeps the stored owner; stored rows without a delta are unchanged;
-    a delta without a stored row is inserted with its own owner when ``admit``
-    (evaluated on the key columns) holds. Output ``key + [userid, clicks]``.
+    a delta without a stored row is inserted with its own owner, only when
+    ``admit`` (evaluated on the key columns) holds if one is given. Output ``key + [userid, clicks]``.
     """
     s = stored.select(*key, F.col("userid").alias("_s_user"), F.col("clicks").alias("_s_clicks"))
     d = delta.select(*key, F.col("userid").alias("_d_user"), F.col("clicks").alias("_d_clicks"))
     joined = s.join(d, key, "full_outer")
-    keep = F.col("_s_clicks").isNotNull()
     if admit is not None:
-        keep = keep | admit
-    return joined.where(keep).select(
+        joined = joined.where(F.col("_s_clicks").isNotNull() | admit)
+    return joined.select(
         *key,
         F.coalesce("_s_user", "_d_user").alias("userid"),
         (F.coalesce("_s_clicks", F.lit(0)) + F.coalesce("_d_clicks", F.lit(0))).alias("clicks"),
