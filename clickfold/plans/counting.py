@@ -202,14 +202,14 @@ def dictionary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_dictionaries(spelling_totals(link_spellings(_distinct(spark, tables_dir))))
 
 
-REFERRER_ORIGIN_SQL = """
+REFERRER_ORIGINS_SQL = """
 SELECT id, urlid, left(CASE WHEN referer IS NULL THEN NULL
                             ELSE array_to_string(string_split(referer, '/')[1:3], '/') END, 100) AS referrer
 FROM click_log
 """
 
 
-def referrer_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def referrer_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored row's referrer origin."""
     clicks = read_clicks(spark, tables_dir)
     return clicks.select("id", "urlid", referrer_origin(F.col("referer")).alias("referrer"))
