@@ -14,8 +14,11 @@ from clickfold.functions import folded
 from clickfold.operators.categories import canonical_names
 from clickfold.operators.numbering import number_rows
 from clickfold.schema import DICTIONARY_COLUMNS
+from clickfold.session import cut_lineage
 
-_NAME_ORDER = [F.upper(F.col("name")), F.col("name")]
+def _name_order():
+    """Ascending upper-cased name, then the name itself (code-point order)."""
+    return [F.upper(F.col("name")), F.col("name")]
 
 
 def build_dictionaries(spellings: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def build_dictionaries(spellings: DataFrame) -> DataFrame:
     of the value's lowest click id and ids dense from 1.
     """
     values = canonical_names(spellings).select("dim", "name").distinct()
-    return number_rows(values, "dim", _NAME_ORDER).select(
+    return number_rows(values, "dim", _name_order()).select(
         "dim", F.col("rank").cast("int").alias("id"), "name"
     )
 
@@ -48,7 +51,9 @@ def extend_dictionaries(stored: DataFrame, spellings: DataFrame) -> tuple[DataFr
         "dim", "value", F.lit(None).cast("int").alias("stored_id"), F.col("first_id").cast("long")
     )
     cls = Window.partitionBy("dim", folded(F.col("value")))
-    classes = (
+    # One row per batch spelling, read by the numbering, the new names and the
+    # mapping; materialised once instead of recomputing the batch for each.
+    classes = cut_lineage(
         known.unionByName(batch)
         .withColumn("class_id", F.max("stored_id").over(cls))
         .withColumn("class_name", F.min_by("value", "first_id").over(cls))
@@ -59,7 +64,7 @@ def extend_dictionaries(stored: DataFrame, spellings: DataFrame) -> tuple[DataFr
     ).distinct()
     base = stored.groupBy("dim").agg(F.max("id").alias("base"))
     added = (
-        number_rows(fresh, "dim", _NAME_ORDER)
+        number_rows(fresh, "dim", _name_order())
         .join(base, "dim", "left")
         .select("dim", (F.coalesce("base", F.lit(0)) + F.col("rank")).cast("int").alias("id"), "name")
     )

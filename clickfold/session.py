@@ -57,6 +57,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` reliably in the checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
+
+    The result no longer depends on its lineage, so a lost executor cannot
+    force a recomputation that might lay rows out differently. Unlike an RDD
+    checkpoint, the plan is computed once: the write is the only job.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,12 +67,21 @@ def write_rollup_tables(state: RollupState, path: str) -> None:
     (state.time_counters.select(*TIME_COLUMNS)
      .repartition("type").write.mode("overwrite").partitionBy("type")
      .parquet(f"{path}/time_counters"))
-    for dim in DIMENSIONS:
-        (state.category_counts.where(F.col("dim") == dim)
-         .select("userid", "urlid", F.col("catid").alias(dim), "clicks")
-         .write.mode("overwrite").parquet(f"{path}/{dim}_counts"))
-        (state.dictionaries.where(F.col("dim") == dim).select("id", "name")
-         .write.mode("overwrite").parquet(f"{path}/{dim}_names"))
+    # The four per-dimension tables are cut from one computation of each long
+    # table: it is materialised once (spilling to disk if needed) rather than
+    # recomputed per dimension.
+    counts = state.category_counts.persist(StorageLevel.MEMORY_AND_DISK)
+    names = state.dictionaries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for dim in DIMENSIONS:
+            (counts.where(F.col("dim") == dim)
+             .select("userid", "urlid", F.col("catid").alias(dim), "clicks")
+             .write.mode("overwrite").parquet(f"{path}/{dim}_counts"))
+            (names.where(F.col("dim") == dim).select("id", "name")
+             .write.mode("overwrite").parquet(f"{path}/{dim}_names"))
+    finally:
+        counts.unpersist()
+        names.unpersist()
     state.ledger.select(*LEDGER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{path}/ledger")
 
 

@@ -14,7 +14,9 @@ from clickfold.session import new_work_dir
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 from clickfold.streaming.rollup import StreamingCounters, merge_owned
 
-_NAME_ORDER = [F.upper(F.col("name")), F.col("name")]
+def _name_order():
+    """Ascending upper-cased name, then the name itself (code-point order)."""
+    return [F.upper(F.col("name")), F.col("name")]
 
 
 def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +45,7 @@ def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFr
         base = fresh.select("dim").distinct().withColumn("base", F.lit(0))
     else:
         base = stored.groupBy("dim").agg(F.max("id").alias("base"))
-    added = (number_rows(fresh, "dim", _NAME_ORDER).join(base, "dim", "left")
+    added = (number_rows(fresh, "dim", _name_order()).join(base, "dim", "left")
              .select("dim", F.col("name").alias("class_name"),
                      (F.coalesce("base", F.lit(0)) + F.col("rank")).cast("int").alias("new_id")))
     resolved = classes.join(added, ["dim", "class_name"], "left").withColumn(
