@@ -1,6 +1,9 @@
 """Each job against the DuckDB statement beside it, on the small and the odd tables."""
 
+import datetime as dt
+
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -32,11 +35,23 @@ CASES = [
 ]
 
 
+def _value(v):
+    """One text form per value, whichever library produced it."""
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
+        return None
+    if isinstance(v, (dt.date, dt.datetime, pd.Timestamp, np.datetime64)):
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, (bool, np.bool_)):
+        return str(bool(v))
+    if isinstance(v, (float, np.floating)) and float(v).is_integer():
+        return str(int(v))
+    if isinstance(v, (int, np.integer)):
+        return str(int(v))
+    return str(v)
+
+
 def _frame(df: pd.DataFrame, cols) -> pd.DataFrame:
-    out = df[cols].copy()
-    for c in cols:
-        out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and v != v) or v is pd.NA
-                            or v is pd.NaT else str(v))
+    out = pd.DataFrame({c: [_value(v) for v in df[c].astype(object).tolist()] for c in cols})
     return out.sort_values(cols, na_position="first").reset_index(drop=True)
 
 
