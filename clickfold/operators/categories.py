@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions import CATEGORY_WIDTH, DIMENSIONS, bounded, folded, referrer_origin
+from clickfold.operators.joins import lookup_join
+from clickfold.session import cut_lineage
 
 
 def category_value(dim: str):
@@ -78,7 +80,7 @@ def counts_by_value(per_link: DataFrame, names: DataFrame) -> DataFrame:
     """
     mapping = names.select("dim", "value", "name")
     return (
-        per_link.join(mapping, ["dim", "value"], "inner")
+        lookup_join(per_link, mapping, ["dim", "value"])
         .groupBy("dim", "urlid", "name")
         .agg(
             F.sum("clicks").alias("clicks"),
@@ -94,7 +96,7 @@ def category_counts(clicks: DataFrame, dims=DIMENSIONS) -> DataFrame:
     Input: distinct clicks. Output ``dim, userid, urlid, name, clicks``.
     """
     per_link = link_spellings(clicks, dims)
-    names = canonical_names(spelling_totals(per_link))
+    names = cut_lineage(canonical_names(spelling_totals(per_link)).select("dim", "value", "name"))
     return counts_by_value(per_link, names).select("dim", "userid", "urlid", "name", "clicks")
 
 

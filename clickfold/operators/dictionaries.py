@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import folded
 from clickfold.operators.categories import canonical_names
+from clickfold.operators.joins import lookup_join
 from clickfold.operators.numbering import number_rows
 from clickfold.schema import DICTIONARY_COLUMNS
 from clickfold.session import cut_lineage
@@ -69,7 +70,7 @@ def extend_dictionaries(stored: DataFrame, spellings: DataFrame) -> tuple[DataFr
         .select("dim", (F.coalesce("base", F.lit(0)) + F.col("rank")).cast("int").alias("id"), "name")
     )
     dictionaries = stored.select(*DICTIONARY_COLUMNS).unionByName(added)
-    mapping = (
+    mapping = cut_lineage(
         classes.join(
             added.select("dim", F.col("name").alias("class_name"), F.col("id").alias("new_id")),
             ["dim", "class_name"], "left",
@@ -87,7 +88,7 @@ def encode_counts(per_link: DataFrame, mapping: DataFrame) -> DataFrame:
     spellings of one value add up and the owner is that of the lowest click id.
     """
     return (
-        per_link.join(mapping, ["dim", "value"], "inner")
+        lookup_join(per_link, mapping, ["dim", "value"])
         .groupBy("dim", "urlid", "catid")
         .agg(
             F.sum("clicks").alias("clicks"),

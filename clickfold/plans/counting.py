@@ -19,7 +19,9 @@ from clickfold.operators.rollups import all_grains, daily_counts, monthly_counts
 from clickfold.plans.clock import run_clock
 from clickfold.plans.pipelines import COUNTED_COLUMNS, backfill
 from clickfold.schema import CLICK_COLUMNS, TIME_COLUMNS
+from clickfold.session import new_work_dir
 from clickfold.sources.clicks import distinct_clicks
+from clickfold.sources.store import RollupStore
 from clickfold.sources.tables import read_clicks
 
 # Distinct clicks as DuckDB sees them: rows sharing an id are identical copies.
@@ -92,13 +94,17 @@ def clicks_all_grains(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def backfill_rollups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """All rollup state from the whole history; returns its time counters.
+    """Build and store all rollup state from the whole history.
 
-    The dictionaries, category counters and checkpoint are built by the same
-    pipeline; :func:`rollup_state_write` stores them all.
+    Dictionaries, category counters keyed by dictionary id, time counters
+    stored by type and a new ledger holding the checkpoint are committed
+    together as the first version of a store; the time counters are returned
+    as read back. Purging the counted raw rows is a separate, explicit step.
     """
-    state, _ = backfill(read_clicks(spark, tables_dir), run_clock(spark, as_of))
-    return state.time_counters
+    state, checkpoint = backfill(read_clicks(spark, tables_dir), run_clock(spark, as_of))
+    store = RollupStore(spark, f"{new_work_dir(spark, 'backfill')}/state")
+    store.commit(state, applied_through=checkpoint)
+    return store.read().time_counters
 
 
 BACKFILL_ROLLUPS_SQL = CLICKS_ALL_GRAINS_SQL

@@ -79,18 +79,25 @@ SELECT DISTINCT id, date, urlid, {_VALIDITY} AS reason FROM click_log WHERE ({_V
 def duplicate_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click ids stored more than once, with the number of copies.
 
-    ``identical`` compares whole rows NULL-safely: a row hash would risk
-    collisions, so the distinct row count per id is taken instead.
+    Copies agree on a column when it is NULL in all of them, or set in all of
+    them with one value (its minimum equals its maximum). That is one plain
+    aggregate per id, partially aggregated before the shuffle.
     """
     clicks = read_clicks(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in CLICK_COLUMNS])
-    per_id = clicks.groupBy("id").agg(
-        F.count(F.lit(1)).cast("int").alias("copies"),
-        F.count_distinct(F.to_json(row)).alias("_forms"),
-    )
-    return per_id.where(F.col("copies") > 1).select(
-        "id", "copies", (F.col("_forms") == 1).alias("identical")
-    )
+    others = [c for c in CLICK_COLUMNS if c != "id"]
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    for c in others:
+        aggs += [F.count(c).alias(f"n_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    per_id = clicks.groupBy("id").agg(*aggs).where(F.col("copies") > 1)
+    agree = [
+        (F.col(f"n_{c}") == 0)
+        | ((F.col(f"n_{c}") == F.col("copies")) & (F.col(f"lo_{c}") == F.col(f"hi_{c}")))
+        for c in others
+    ]
+    identical = agree[0]
+    for a in agree[1:]:
+        identical = identical & a
+    return per_id.select("id", F.col("copies").cast("int"), identical.alias("identical"))
 
 
 DUPLICATE_CLICK_REPORT_SQL = """

@@ -18,6 +18,7 @@ from clickfold.operators.categories import (
     category_rows,
     spelling_totals,
 )
+from clickfold.operators.joins import salted_join
 from clickfold.plans.clock import run_clock
 from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.tables import read_clicks, read_ledger, read_links, read_time_counters
@@ -209,11 +210,15 @@ FROM short_links s LEFT JOIN p USING (urlid)
 
 
 def expired_link_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks recorded on links after their expiry time."""
+    """Clicks recorded on links after their expiry time.
+
+    Every click must meet its link's expiry, so the log is joined to the
+    expiring links; hot links are spread over several tasks.
+    """
     links = read_links(spark, tables_dir).where(F.col("expiry").isNotNull()).select("urlid", "expiry")
-    clicks = read_clicks(spark, tables_dir).select("id", "date", "urlid")
-    after = clicks.join(links, "urlid").where(F.col("date") > F.col("expiry"))
-    return distinct_clicks(after).groupBy("urlid").agg(
+    clicks = _clicks(spark, tables_dir, ["id", "date", "urlid"])
+    after = salted_join(clicks, links, "urlid", spread_by="id").where(F.col("date") > F.col("expiry"))
+    return after.groupBy("urlid").agg(
         F.first("expiry").alias("expiry"), F.count(F.lit(1)).alias("clicks_after"),
         F.max("date").alias("last_click"),
     )
