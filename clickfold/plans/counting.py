@@ -283,3 +283,36 @@ def storage_reduction_ratio(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DIMENSIONS"]
+
+
+def parquet_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet data files under ``path`` with their sizes: ``path, length``.
+
+    The binary-file source lists files; the file contents are not selected, so
+    they are never read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
+    return files
+
+
+def storage_reduction_bytes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Raw click log against the stored rollup state, in Parquet bytes.
+
+    The backfilled state (time counters, category counters, dictionaries and
+    ledger) is written as stored tables and the sizes of both sides' data files
+    are summed. One row: ``raw_bytes, rollup_bytes, ratio``.
+    """
+    from clickfold.sources.store import write_rollup_tables
+    from clickfold.sources.tables import table_path
+
+    state, _ = backfill(read_clicks(spark, tables_dir), run_clock(spark, as_of))
+    out = f"{new_work_dir(spark, 'storage')}/tables"
+    write_rollup_tables(state, out)
+    raw = parquet_bytes(spark, table_path(tables_dir, "click_log")).agg(F.sum("length").alias("b"))
+    rolled = parquet_bytes(spark, out).agg(F.sum("length").alias("b"))
+    both = raw.select(F.col("b").alias("raw_bytes")).unionByName(
+        rolled.select(F.col("b").alias("rollup_bytes")), allowMissingColumns=True
+    ).agg(F.max("raw_bytes").cast("long").alias("raw_bytes"),
+          F.max("rollup_bytes").cast("long").alias("rollup_bytes"))
+    return both.withColumn("ratio", (F.col("raw_bytes") / F.col("rollup_bytes")).cast("double"))

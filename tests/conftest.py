@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("clickfold-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
