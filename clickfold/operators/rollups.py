@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import run_date
 from clickfold.schema import DAY, MONTH, TIME_COLUMNS, YEAR
+from clickfold.session import cut_lineage
 
 # New day rows are admitted for this many days before the run date.
 DAY_ADMIT_DAYS = 30
@@ -57,13 +58,22 @@ def yearly_counts(monthly: DataFrame) -> DataFrame:
     return _roll(monthly, "year", YEAR)
 
 
+def grains_from_daily(daily: DataFrame) -> DataFrame:
+    """Day, month and year rows from day counts carrying ``first_id``."""
+    monthly = monthly_counts(daily)
+    yearly = yearly_counts(monthly)
+    cols = TIME_COLUMNS + ["first_id"]
+    return daily.select(*cols).unionByName(monthly.select(*cols)).unionByName(yearly.select(*cols))
+
+
 def time_deltas(clicks: DataFrame) -> DataFrame:
     """Day, month and year counts of a set of distinct clicks, with ``first_id``.
 
-    The month and year branches read the day aggregate, and Spark reuses its
-    shuffle, so the clicks are scanned and exchanged once.
+    The day counts are materialised once (they are far smaller than the
+    clicks) and months and years are summed from them, so the clicks are
+    scanned and exchanged once whatever filters later reach each grain.
     """
-    daily = daily_counts(clicks)
+    daily = cut_lineage(daily_counts(clicks))
     monthly = monthly_counts(daily)
     yearly = yearly_counts(monthly)
     cols = TIME_COLUMNS + ["first_id"]

@@ -9,6 +9,7 @@ ledger is written last. One writer at a time per store.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -72,13 +73,18 @@ def write_rollup_tables(state: RollupState, path: str) -> None:
     # recomputed per dimension.
     counts = state.category_counts.persist(StorageLevel.MEMORY_AND_DISK)
     names = state.dictionaries.persist(StorageLevel.MEMORY_AND_DISK)
+    writes = []
+    for dim in DIMENSIONS:
+        writes.append((counts.where(F.col("dim") == dim)
+                       .select("userid", "urlid", F.col("catid").alias(dim), "clicks"), f"{dim}_counts"))
+        writes.append((names.where(F.col("dim") == dim).select("id", "name"), f"{dim}_names"))
     try:
-        for dim in DIMENSIONS:
-            (counts.where(F.col("dim") == dim)
-             .select("userid", "urlid", F.col("catid").alias(dim), "clicks")
-             .write.mode("overwrite").parquet(f"{path}/{dim}_counts"))
-            (names.where(F.col("dim") == dim).select("id", "name")
-             .write.mode("overwrite").parquet(f"{path}/{dim}_names"))
+        # Independent tables: submitted as concurrent jobs so small writes overlap.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            done = [pool.submit(lambda d, n: d.write.mode("overwrite").parquet(f"{path}/{n}"), df, name)
+                    for df, name in writes]
+            for f in done:
+                f.result()
     finally:
         counts.unpersist()
         names.unpersist()
