@@ -23,6 +23,23 @@ def category_value(dim: str):
     return bounded(F.col(dim), CATEGORY_WIDTH)
 
 
+def narrow_for_counting(clicks: DataFrame) -> DataFrame:
+    """The columns counting reads, with category values already cut.
+
+    Cutting to 50 characters and taking the referrer origin are idempotent, so
+    applying them before de-duplication gives the same values afterwards,
+    while the shuffle on ``id`` carries at most 100 characters of referer
+    instead of whole URLs.
+    """
+    return clicks.select(
+        "id", "date", "urlid", "urluserid",
+        bounded(F.col("browser"), CATEGORY_WIDTH).alias("browser"),
+        bounded(F.col("os"), CATEGORY_WIDTH).alias("os"),
+        bounded(F.col("country"), CATEGORY_WIDTH).alias("country"),
+        referrer_origin(F.col("referer")).alias("referer"),
+    )
+
+
 def category_rows(clicks: DataFrame, dims=DIMENSIONS) -> DataFrame:
     """One row per click and dimension with a non-NULL value.
 

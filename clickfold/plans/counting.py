@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from clickfold.functions import DIMENSIONS, referrer_origin
 from clickfold.operators.batching import freeze_history, max_click_id
 from clickfold.operators.categories import category_counts, distinct_values, spelling_variants
-from clickfold.operators.categories import link_spellings, spelling_totals
+from clickfold.operators.categories import link_spellings, narrow_for_counting, spelling_totals
 from clickfold.operators.dictionaries import build_dictionaries
 from clickfold.operators.rollups import all_grains, daily_counts, monthly_counts, yearly_counts
 from clickfold.plans.clock import run_clock
-from clickfold.plans.pipelines import COUNTED_COLUMNS, backfill
+from clickfold.plans.pipelines import backfill
 from clickfold.schema import CLICK_COLUMNS, TIME_COLUMNS
 from clickfold.session import new_work_dir
 from clickfold.sources.clicks import distinct_clicks
@@ -28,8 +28,10 @@ from clickfold.sources.tables import read_clicks
 _DISTINCT = "WITH c AS (SELECT DISTINCT * FROM click_log)\n"
 
 
-def _distinct(spark: SparkSession, tables_dir: str, cols=COUNTED_COLUMNS) -> DataFrame:
-    return distinct_clicks(read_clicks(spark, tables_dir).select(*cols))
+def _distinct(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
+    clicks = read_clicks(spark, tables_dir)
+    clicks = narrow_for_counting(clicks) if cols is None else clicks.select(*cols)
+    return distinct_clicks(clicks)
 
 
 CLICKS_DAILY_SQL = _DISTINCT + """

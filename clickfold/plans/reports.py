@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import ntz, run_date
 from clickfold.operators.categories import (
+    narrow_for_counting,
     canonical_names,
     category_counts,
     category_rows,
@@ -27,7 +28,8 @@ _DISTINCT = "WITH c AS (SELECT DISTINCT * FROM click_log)\n"
 
 
 def _clicks(spark, tables_dir, cols):
-    return distinct_clicks(read_clicks(spark, tables_dir).select(*cols))
+    """Distinct clicks with only ``cols``; category values are cut before the shuffle."""
+    return distinct_clicks(narrow_for_counting(read_clicks(spark, tables_dir)).select(*cols))
 
 
 def site_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,13 +19,13 @@ from clickfold.operators.archive import (
     weekly_rows,
 )
 from clickfold.operators.batching import DEFAULT_SPAN, batch_slice as slice_ids, bounds_frame, read_bounds
-from clickfold.operators.categories import link_spellings, spelling_totals
+from clickfold.operators.categories import link_spellings, narrow_for_counting, spelling_totals
 from clickfold.operators.dictionaries import decode_counts, encode_counts, extend_dictionaries
 from clickfold.operators.merge import merge_category_counters, merge_time_counters
 from clickfold.operators.retention import append_ledger, purge_through, trim_ledger
 from clickfold.operators.rollups import time_deltas
 from clickfold.plans.clock import run_clock
-from clickfold.plans.pipelines import COUNTED_COLUMNS, backfill, empty_state, fold_batch, incremental_run
+from clickfold.plans.pipelines import backfill, empty_state, fold_batch, incremental_run
 from clickfold.plans.sqlparts import BATCH, BOUNDS, ENCODED, EXTENDED_DICTIONARY, category_rows
 from clickfold.schema import CATEGORY_COLUMNS, CLICK_COLUMNS, CLICK_SCHEMA, LEDGER_COLUMNS, TIME_COLUMNS
 from clickfold.session import cut_lineage, new_work_dir
@@ -53,7 +53,7 @@ def load_state(spark: SparkSession, tables_dir: str) -> RollupState:
 def _batch(spark: SparkSession, tables_dir: str, span: int = DEFAULT_SPAN):
     clicks = read_clicks(spark, tables_dir)
     b = read_bounds(clicks, read_ledger(spark, tables_dir), span)
-    batch = distinct_clicks(slice_ids(clicks, b.last_statid, b.batch_end).select(*COUNTED_COLUMNS))
+    batch = distinct_clicks(narrow_for_counting(slice_ids(clicks, b.last_statid, b.batch_end)))
     return clicks, b, batch
 
 
@@ -330,7 +330,7 @@ def _drain_time_counters(clicks: DataFrame, as_of, span: int):
     last, runs, time = 0, 0, state.time_counters
     while hi is not None and last < hi:
         end = min(last + span, hi)
-        batch = distinct_clicks(slice_ids(clicks, last, end).select(*COUNTED_COLUMNS))
+        batch = distinct_clicks(narrow_for_counting(slice_ids(clicks, last, end)))
         time = cut_lineage(merge_time_counters(time, time_deltas(batch), as_of))
         last, runs = end, runs + 1
     return time, runs
@@ -363,14 +363,14 @@ def category_batch_invariance(spark: SparkSession, tables_dir: str, as_of=None,
     last = 0
     while hi is not None and last < hi:
         end = min(last + span, hi)
-        batch = distinct_clicks(slice_ids(clicks, last, end).select(*COUNTED_COLUMNS))
+        batch = distinct_clicks(narrow_for_counting(slice_ids(clicks, last, end)))
         state = fold_batch(state, batch, as_of)
         state = RollupState(state.time_counters, cut_lineage(state.category_counts),
                             cut_lineage(state.dictionaries), state.ledger)
         last = end
     incremental = decode_counts(state.category_counts, state.dictionaries).select(
         "dim", "urlid", "name", "clicks")
-    reference = category_counts(distinct_clicks(clicks.select(*COUNTED_COLUMNS))).select(
+    reference = category_counts(distinct_clicks(narrow_for_counting(clicks))).select(
         "dim", "urlid", "name", "clicks")
     key = ["dim", "urlid", "fname"]
     inc = incremental.withColumn("fname", folded(F.col("name")))

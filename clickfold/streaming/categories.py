@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions import folded
-from clickfold.operators.categories import link_spellings, spelling_totals
+from clickfold.operators.categories import link_spellings, narrow_for_counting, spelling_totals
 from clickfold.operators.numbering import number_rows
 from clickfold.plans.clock import run_clock
-from clickfold.schema import CLICK_COLUMNS
 from clickfold.session import new_work_dir
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 from clickfold.streaming.rollup import StreamingCounters, merge_owned
@@ -69,7 +68,7 @@ def stream_categories(spark: SparkSession, source_dir: str, work: str, file_glob
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counters.latest_version() >= batch_id + 1:
             return
-        fresh = ids.write(ids.keep_new(batch.select(*CLICK_COLUMNS), batch_id), batch_id)
+        fresh = ids.write(ids.keep_new(narrow_for_counting(batch), batch_id), batch_id)
         per_link = link_spellings(fresh)
         dictionary, mapping = extend_named(names.read(), spelling_totals(per_link))
         delta = (per_link.join(mapping, ["dim", "value"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickfold.operators.rollups import DAY_ADMIT_DAYS, day_admitted, time_deltas
 from clickfold.plans.clock import run_clock
-from clickfold.schema import CLICK_COLUMNS, TIME_COLUMNS, TIME_KEY
+from clickfold.schema import TIME_COLUMNS, TIME_KEY
 from clickfold.session import new_work_dir
 from clickfold.sources.store import VersionedStore
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
@@ -72,7 +72,8 @@ def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counters.latest_version() >= batch_id + 1:
             return
-        fresh = ids.write(ids.keep_new(batch.select(*CLICK_COLUMNS), batch_id), batch_id)
+        fresh = ids.write(ids.keep_new(batch.select("id", "date", "urlid", "urluserid"), batch_id),
+                          batch_id)
         delta = time_deltas(fresh).where(day_admitted(as_of, admit_days)).select(*COUNTER_COLUMNS)
         counters.commit(merge_owned(counters.read(), delta, TIME_KEY), batch_id)
 
@@ -99,7 +100,7 @@ def stream_daily_totals(spark: SparkSession, source_dir: str, work: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if totals.latest_version() >= batch_id + 1:
             return
-        fresh = ids.write(ids.keep_new(batch.select(*CLICK_COLUMNS), batch_id), batch_id)
+        fresh = ids.write(ids.keep_new(batch.select("id", "date"), batch_id), batch_id)
         delta = fresh.groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
         stored = totals.read()
         merged = delta if stored is None else stored.unionByName(delta).groupBy("day").agg(
