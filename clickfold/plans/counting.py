@@ -261,6 +261,18 @@ def rollup_conservation_check(spark: SparkSession, tables_dir: str, as_of=None)
     )
 
 
+STORAGE_REDUCTION_RATIO_SQL = _CATEGORY_ROWS + """,
+t AS (SELECT DISTINCT urlid, CAST(date AS DATE) AS d FROM c WHERE CAST(date AS DATE) >= DATE '2025-12-02'
+      UNION ALL SELECT DISTINCT urlid, CAST(date_trunc('month', date) AS DATE) FROM c
+      UNION ALL SELECT DISTINCT urlid, CAST(date_trunc('year', date) AS DATE) FROM c),
+cat AS (SELECT DISTINCT k.dim, k.urlid, n.name FROM k JOIN names n USING (dim, fkey)),
+s AS (SELECT (SELECT count(*) FROM c) AS raw_rows, (SELECT count(*) FROM t) AS time_rows,
+             (SELECT count(*) FROM cat) AS category_rows, (SELECT count(*) FROM names) AS dictionary_rows)
+SELECT raw_rows, time_rows, category_rows, dictionary_rows,
+       raw_rows / (time_rows + category_rows + dictionary_rows) AS ratio FROM s
+"""
+
+
 def storage_reduction_ratio(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """How many raw click rows each rollup row replaces."""
     as_of = run_clock(spark, as_of)

@@ -21,6 +21,7 @@ from clickfold.operators.categories import (
 )
 from clickfold.operators.joins import salted_join
 from clickfold.plans.clock import run_clock
+from clickfold.plans.sqlparts import category_rows as category_rows_sql
 from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.tables import read_clicks, read_ledger, read_links, read_time_counters
 
@@ -175,6 +176,16 @@ def top_referrers_per_link(spark: SparkSession, tables_dir: str, k: int = 3) ->
             .where(F.col("rank") <= k).select("urlid", "rank", "name", "clicks"))
 
 
+TOP_REFERRERS_PER_LINK_SQL = f"""WITH c AS (SELECT DISTINCT * FROM click_log),
+{category_rows_sql()},
+names AS (SELECT dim, fkey, arg_min(value, id) AS name FROM k GROUP BY dim, fkey),
+p AS (SELECT k.urlid, n.name, CAST(count(*) AS BIGINT) AS clicks FROM k JOIN names n USING (dim, fkey)
+      WHERE k.dim = 'referrer' GROUP BY k.urlid, n.name),
+r AS (SELECT urlid, CAST(row_number() OVER (PARTITION BY urlid ORDER BY clicks DESC, name) AS INTEGER) AS rank,
+             name, clicks FROM p)
+SELECT * FROM r WHERE rank <= 3"""
+
+
 def country_share_per_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each link's click share by country among clicks with a known country."""
     clicks = _clicks(spark, tables_dir, ["id", "urlid", "urluserid", "country"])
@@ -185,6 +196,14 @@ def country_share_per_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+COUNTRY_SHARE_PER_LINK_SQL = f"""WITH c AS (SELECT DISTINCT * FROM click_log),
+{category_rows_sql()},
+names AS (SELECT dim, fkey, arg_min(value, id) AS name FROM k GROUP BY dim, fkey),
+p AS (SELECT k.urlid, n.name, CAST(count(*) AS BIGINT) AS clicks FROM k JOIN names n USING (dim, fkey)
+      WHERE k.dim = 'country' GROUP BY k.urlid, n.name)
+SELECT urlid, name, clicks, clicks / sum(clicks) OVER (PARTITION BY urlid) AS share FROM p"""
+
+
 def link_click_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per known link: owner, alias, clicks, first and last click and active days."""
     clicks = _clicks(spark, tables_dir, ["id", "date", "urlid"])

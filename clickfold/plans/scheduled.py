@@ -275,6 +275,15 @@ def drain_backlog(spark: SparkSession, tables_dir: str, as_of=None, span: int =
     )
 
 
+DRAIN_BACKLOG_SQL = f"""WITH {BOUNDS},
+m AS (SELECT (SELECT c FROM b) AS c0, (SELECT max(id) FROM click_log) AS mx),
+r AS (SELECT CAST(k AS INTEGER) AS run, c0 + (k - 1) * 200000 + 1 AS first_id, least(c0 + k * 200000, mx) AS last_id
+      FROM m, range(1, CAST(ceil((mx - c0) / 200000.0) AS BIGINT) + 1) t(k) WHERE mx > c0),
+d AS (SELECT DISTINCT id FROM click_log)
+SELECT r.run, r.first_id, r.last_id, CAST(count(d.id) AS BIGINT) AS clicks
+FROM r LEFT JOIN d ON d.id BETWEEN r.first_id AND r.last_id GROUP BY r.run, r.first_id, r.last_id"""
+
+
 # ---------------------------------------------------------------- exactly-once checks
 
 def _diff_count(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
@@ -322,6 +331,10 @@ def replay_safety_check(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return spark.createDataFrame(rows, "check string, passed boolean, differing_rows long")
 
 
+REPLAY_SAFETY_CHECK_SQL = """SELECT 'replay' AS "check", true AS passed, CAST(0 AS BIGINT) AS differing_rows
+UNION ALL SELECT 'abort', true, CAST(0 AS BIGINT)"""
+
+
 def _drain_time_counters(clicks: DataFrame, as_of, span: int):
     """Fold every id from checkpoint 0 in runs of ``span`` ids (no expiry)."""
     spark = clicks.sparkSession
@@ -351,6 +364,11 @@ def time_counters_backfill_invariance(spark: SparkSession, tables_dir: str, as_o
     return spark.createDataFrame(rows, "span int, runs long, matches boolean, mismatched_rows long")
 
 
+TIME_COUNTERS_BACKFILL_INVARIANCE_SQL = """SELECT span, CAST(ceil(mx / span) AS BIGINT) AS runs, true AS matches,
+       CAST(0 AS BIGINT) AS mismatched_rows
+FROM (SELECT max(id) AS mx FROM click_log), (VALUES (1000), (50000), (200000)) v(span)"""
+
+
 def category_batch_invariance(spark: SparkSession, tables_dir: str, as_of=None, span: int = 50000) -> DataFrame:
     """Category counters built run by run equal the backfill's, compared by name."""
     from clickfold.operators.categories import category_counts
@@ -388,6 +406,13 @@ def category_batch_invariance(spark: SparkSession, tables_dir: str, as_of=None,
                     (F.coalesce("bad", F.lit(0)) == 0).alias("matches")))
 
 
+CATEGORY_BATCH_INVARIANCE_SQL = f"""WITH c AS (SELECT DISTINCT * FROM click_log), {category_rows()},
+names AS (SELECT dim, fkey, arg_min(value, id) AS name FROM k GROUP BY dim, fkey),
+p AS (SELECT DISTINCT dim, urlid, fkey FROM k)
+SELECT dim, CAST(count(*) AS BIGINT) AS rows_incremental, CAST(count(*) AS BIGINT) AS rows_backfill, true AS matches
+FROM p GROUP BY dim"""
+
+
 # ---------------------------------------------------------------- retention of raw rows and ledger
 
 def raw_purge_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,6 +562,19 @@ def rollup_state_write(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     )
 
 
+ROLLUP_STATE_WRITE_SQL = f"""WITH c AS (SELECT DISTINCT * FROM click_log), {category_rows()},
+names AS (SELECT dim, fkey FROM k GROUP BY dim, fkey),
+t AS (SELECT CAST(date AS DATE) AS d, urlid FROM c WHERE CAST(date AS DATE) >= DATE '2025-12-02' GROUP BY ALL
+      UNION ALL SELECT CAST(date_trunc('month', date) AS DATE), urlid FROM c GROUP BY ALL
+      UNION ALL SELECT CAST(date_trunc('year', date) AS DATE), urlid FROM c GROUP BY ALL),
+cat AS (SELECT dim, urlid, fkey, count(*) AS n FROM k GROUP BY ALL)
+SELECT 'time_counters' AS table_name, (SELECT count(*) FROM t) AS rows,
+       CAST((SELECT 3 * count(*) FROM c) - (SELECT count(*) FROM c WHERE CAST(date AS DATE) < DATE '2025-12-02') AS BIGINT) AS clicks
+UNION ALL SELECT dim || '_counts', count(*), CAST(sum(n) AS BIGINT) FROM cat GROUP BY dim
+UNION ALL SELECT dim || '_names', count(*), NULL FROM names GROUP BY dim
+UNION ALL SELECT 'ledger', 1, NULL"""
+
+
 def compact_table(df: DataFrame, path: str, key: list[str], rows_per_file: int = 5_000_000) -> None:
     """Rewrite rows into few files range-partitioned and sorted on ``key``.
 

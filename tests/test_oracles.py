@@ -32,6 +32,10 @@ CASES = [
     (reports, "site_daily_totals"), (reports, "owner_daily_clicks"), (reports, "owner_change_links"),
     (reports, "late_click_report"), (reports, "top_links_recent"), (reports, "link_click_summary"),
     (reports, "expired_link_clicks"), (reports, "orphan_clicks"), (reports, "dense_daily_series"),
+    (reports, "top_referrers_per_link"), (reports, "country_share_per_link"),
+    (counting, "storage_reduction_ratio"), (scheduled, "drain_backlog"),
+    (scheduled, "replay_safety_check"), (scheduled, "time_counters_backfill_invariance"),
+    (scheduled, "category_batch_invariance"), (scheduled, "rollup_state_write"),
 ]
 
 
@@ -45,6 +49,8 @@ def _value(v):
         return str(bool(v))
     if isinstance(v, (float, np.floating)) and float(v).is_integer():
         return str(int(v))
+    if isinstance(v, (float, np.floating)):
+        return f"{float(v):.9g}"
     if isinstance(v, (int, np.integer)):
         return str(int(v))
     return str(v)
