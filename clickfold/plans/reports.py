@@ -356,11 +356,12 @@ def approx_link_click_quantiles(spark: SparkSession, tables_dir: str,
 
 
 def link_traffic_forecast(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 7,
-                          decay: float = 0.9, history_days: int = 28) -> DataFrame:
+                          decay: float = 0.97, history_days: int = 28) -> DataFrame:
     """Forecast each link's clicks for each of the next ``horizon`` days.
 
     The daily level is an exponentially weighted mean of the link's last
-    ``history_days`` days (missing days count as zero), taken from the stored
+    ``history_days`` days (missing days count as zero; a slow decay, since
+    link traffic comes in bursts that a fast one would chase), taken from the stored
     day counters plus the raw clicks not yet counted (ids above the
     checkpoint). It is blended with the link's average day over the stored
     month counters of the last three full months, which steadies links with
