@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +60,11 @@ class StreamingCounters:
         self.store.record(version, stream_batch=batch_id)
 
 
-def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
-                         file_glob: str | None = None, files_per_batch: int = 1,
-                         admit_days: int = DAY_ADMIT_DAYS) -> DataFrame:
-    """Run the time-counter stream over what is available; return the counters.
+def _time_counter_handler(spark: SparkSession, work: str, as_of, admit_days: int):
+    """The foreachBatch function of the time-counter stream.
 
-    Re-running with the same ``work`` folder resumes from the committed
-    stream position.
+    ``as_of`` fixes the run clock; ``None`` reads the wall clock (UTC) at each
+    micro-batch, as a scheduled run would.
     """
     ids = WrittenIds(spark, f"{work}/counted")
     counters = StreamingCounters(spark, f"{work}/time_counters")
@@ -72,11 +72,33 @@ def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counters.latest_version() >= batch_id + 1:
             return
+        clock = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         fresh = ids.write(ids.keep_new(batch.select("id", "date", "urlid", "urluserid"), batch_id),
                           batch_id)
-        delta = time_deltas(fresh).where(day_admitted(as_of, admit_days)).select(*COUNTER_COLUMNS)
-        counters.commit(merge_owned(counters.read(), delta, TIME_KEY), batch_id)
+        stored = counters.read()
+        delta = time_deltas(fresh).select(*COUNTER_COLUMNS)
+        merged = merge_owned(stored, delta, TIME_KEY)
+        if stored is not None:
+            # A day row exists already, or is new and recent enough to admit.
+            known = stored.select(*TIME_KEY, F.lit(True).alias("_known"))
+            merged = merged.join(known, TIME_KEY, "left").where(
+                F.col("_known").isNotNull() | day_admitted(clock, admit_days)).drop("_known")
+        else:
+            merged = merged.where(day_admitted(clock, admit_days))
+        counters.commit(merged, batch_id)
+
+    return handle, counters
+
 
+def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
+                         file_glob: str | None = None, files_per_batch: int = 1,
+                         admit_days: int = DAY_ADMIT_DAYS) -> DataFrame:
+    """Run the time-counter stream over what is available; return the counters.
+
+    Re-running with the same ``work`` folder resumes from the committed
+    stream position.
+    """
+    handle, counters = _time_counter_handler(spark, work, as_of, admit_days)
     run_available(click_stream(spark, source_dir, file_glob, files_per_batch), handle,
                   f"{work}/checkpoint")
     final = counters.read()
@@ -85,6 +107,22 @@ def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
     return final.select(*TIME_COLUMNS)
 
 
+def start_time_counter_stream(spark: SparkSession, source_dir: str, work: str, as_of=None,
+                              interval: str = "5 minutes", file_glob: str | None = None,
+                              files_per_batch: int = 100, admit_days: int = DAY_ADMIT_DAYS):
+    """Start the time-counter stream on a fixed trigger and return the query.
+
+    This is the continuous form of the scheduled run: every ``interval`` the
+    files that arrived are counted and committed, at most ``files_per_batch``
+    at a time so a backlog drains in bounded steps. The stored counters are
+    read with :class:`StreamingCounters` on ``<work>/time_counters``.
+    """
+    handle, _ = _time_counter_handler(spark, work, as_of, admit_days)
+    return (click_stream(spark, source_dir, file_glob, files_per_batch).writeStream
+            .foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(processingTime=interval).start())
+
+
 def stream_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Time counters kept current from the click log read as a stream of files."""
     return stream_time_counters(spark, tables_dir, new_work_dir(spark, "stream-rollup"),

@@ -71,3 +71,22 @@ def test_ingest_writes_each_click_once(spark, data_root, tmp_path):
     valid, _ = ingest_clicks(clicks, AS_OF)
     assert got.count() == got.select("id").distinct().count()
     assert _rows(got) == _rows(valid)
+
+
+def test_continuous_trigger_keeps_counters_current(spark, data_root, tmp_path):
+    from clickfold.streaming.rollup import StreamingCounters, start_time_counter_stream
+
+    clicks, staged = _split(spark, data_root, tmp_path, parts=2)
+    source, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, staged, source, 0)
+    query = start_time_counter_stream(spark, source, work, as_of=AS_OF, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, staged, source, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = StreamingCounters(spark, f"{work}/time_counters").read().select(
+        "userid", "urlid", "type", "date", "clicks")
+    expected, _ = backfill(clicks, AS_OF)
+    assert _rows(final) == _rows(expected.time_counters)
