@@ -3,7 +3,7 @@
     python -m clickfold JOB TABLES_DIR [--out PATH] [--as-of "YYYY-MM-DD HH:MM:SS"]
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet. Jobs are looked up by name in the job modules.
+Parquet to a folder that must not exist yet. Jobs are looked up by name in the job modules.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv=None) -> None:
         spark.conf.set(RUN_CLOCK_CONF, args.as_of)
     result = find_job(args.job)(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -41,7 +41,7 @@ def ingest_to(spark: SparkSession, raw: DataFrame, as_of, out_dir: str) -> tuple
     """Write the conformed log and its quarantine under ``out_dir``; return their paths."""
     valid, rejected = ingest_clicks(raw, as_of)
     log_path, quarantine_path = f"{out_dir}/click_log", f"{out_dir}/quarantine"
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
     write_clicks(valid, log_path)
     return log_path, quarantine_path
 

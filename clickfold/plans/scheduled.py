@@ -321,7 +321,7 @@ def replay_safety_check(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
     # Abort: tables of the next version are written, its commit record is not.
     aborted = incremental_run(store.read(v2), clicks, as_of, applied_through=applied)
-    write_rollup_tables(aborted.state, store.version_path(v2 + 1))
+    write_rollup_tables(aborted.state, store.new_version_path(v2 + 1))
     after_abort = store.read().time_counters
 
     rows = []
@@ -578,11 +578,12 @@ UNION ALL SELECT 'ledger', 1, NULL"""
 def compact_table(df: DataFrame, path: str, key: list[str], rows_per_file: int = 5_000_000) -> None:
     """Rewrite rows into few files range-partitioned and sorted on ``key``.
 
-    The new files go to a new folder; the caller switches readers over in one
-    step (a commit record), so readers never see a half-written table.
+    The new files go to a new folder (``path`` must not exist); the caller
+    switches readers over in one step (a commit record), so readers never see
+    a half-written table and nothing stored is deleted.
     """
     n = max(1, -(-df.count() // rows_per_file))
-    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
 
 
 def table_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -590,12 +591,10 @@ def table_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clickfold.sources.store import VersionedStore
 
     store = VersionedStore(spark, f"{new_work_dir(spark, 'compact')}/time_counters")
-    version = 1
-    compact_table(read_time_counters(spark, tables_dir), store.version_path(version),
-                  ["urlid", "type", "date"])
-    store.record(version)
-    latest = store.latest()["version"]
-    return spark.read.parquet(store.version_path(latest)).select(*TIME_COLUMNS)
+    path = store.new_version_path(1)
+    compact_table(read_time_counters(spark, tables_dir), path, ["urlid", "type", "date"])
+    store.record(1, path)
+    return spark.read.parquet(store.latest()["path"]).select(*TIME_COLUMNS)
 
 
 TABLE_COMPACT_SQL = "SELECT * FROM link_counts"

@@ -65,5 +65,5 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "cut")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -116,7 +116,7 @@ def ingest_clicks(raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def write_clicks(clicks: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clicks(clicks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a click log clustered by id, so id-range filters skip row groups.
 
     Files are range-partitioned and sorted on ``id``; the Parquet min/max

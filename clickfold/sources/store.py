@@ -1,14 +1,17 @@
 """Stored rollup state: versioned folders with a commit log.
 
-Plain Parquet has no transactions, so every commit writes a new version folder
-and then appends one record to ``_commits``. A version is visible only once its
-record exists; readers take the newest recorded version. Within a version the
-ledger is written last. One writer at a time per store.
+Plain Parquet has no transactions, so every commit writes a new folder and then
+appends one record to ``_commits`` naming it. A version is visible only once its
+record exists; readers take the newest recorded version. Every attempt writes a
+folder of its own (the version number plus a random suffix), so a retried
+commit never writes over, or deletes, what an earlier attempt left. Within a
+version the ledger is written last. One writer at a time per store.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -37,6 +40,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("purged_through", T.LongType(), True),
         T.StructField("stream_batch", T.LongType(), True),
         T.StructField("committed_at", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
     ]
 )
 
@@ -63,10 +67,10 @@ def write_rollup_tables(state: RollupState, path: str) -> None:
 
     Time counters are partitioned by type so one grain is read alone; each
     dimension gets its own counter and name table keyed by dictionary id.
-    Writing twice to one place leaves the same contents.
+    ``path`` must not hold tables yet: nothing already stored is replaced.
     """
     (state.time_counters.select(*TIME_COLUMNS)
-     .repartition("type").write.mode("overwrite").partitionBy("type")
+     .repartition("type").write.mode("errorifexists").partitionBy("type")
      .parquet(f"{path}/time_counters"))
     # The four per-dimension tables are cut from one computation of each long
     # table: it is materialised once (spilling to disk if needed) rather than
@@ -81,14 +85,14 @@ def write_rollup_tables(state: RollupState, path: str) -> None:
     try:
         # Independent tables: submitted as concurrent jobs so small writes overlap.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            done = [pool.submit(lambda d, n: d.write.mode("overwrite").parquet(f"{path}/{n}"), df, name)
+            done = [pool.submit(lambda d, n: d.write.mode("errorifexists").parquet(f"{path}/{n}"), df, name)
                     for df, name in writes]
             for f in done:
                 f.result()
     finally:
         counts.unpersist()
         names.unpersist()
-    state.ledger.select(*LEDGER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{path}/ledger")
+    state.ledger.select(*LEDGER_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(f"{path}/ledger")
 
 
 def read_rollup_tables(spark: SparkSession, path: str) -> RollupState:
@@ -116,8 +120,19 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def new_version_path(self, version: int) -> str:
+        """A folder no attempt has used before, for writing ``version``."""
+        return f"{self.root}/v{int(version):08d}-{uuid.uuid4().hex[:8]}"
+
     def version_path(self, version: int) -> str:
-        return f"{self.root}/v{int(version):08d}"
+        """The folder recorded for a committed ``version``."""
+        log = self.commits()
+        row = None if log is None else (
+            log.where(F.col("version") == F.lit(int(version)))
+            .orderBy(F.col("committed_at").desc()).limit(1).first())
+        if row is None:
+            raise FileNotFoundError(f"version {version} is not committed under {self.root}")
+        return row["path"]
 
     def commits(self) -> DataFrame | None:
         return _exists(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA)
@@ -129,13 +144,14 @@ class VersionedStore:
             return None
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
-    def record(self, version: int, applied_through=None, purged_through=None, stream_batch=None):
-        """Append the commit record that makes ``version`` visible."""
+    def record(self, version: int, path: str, applied_through=None, purged_through=None,
+               stream_batch=None):
+        """Append the commit record that makes ``version`` (stored at ``path``) visible."""
         row = (int(version),
                None if applied_through is None else int(applied_through),
                None if purged_through is None else int(purged_through),
                None if stream_batch is None else int(stream_batch),
-               _dt.datetime.now(_dt.timezone.utc).isoformat())
+               _dt.datetime.now(_dt.timezone.utc).isoformat(), path)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
@@ -147,8 +163,9 @@ class RollupStore(VersionedStore):
                stream_batch=None) -> int:
         last = self.latest()
         version = 1 if last is None else last["version"] + 1
-        write_rollup_tables(state, self.version_path(version))
-        self.record(version, applied_through, purged_through, stream_batch)
+        path = self.new_version_path(version)
+        write_rollup_tables(state, path)
+        self.record(version, path, applied_through, purged_through, stream_batch)
         return version
 
     def read(self, version: int | None = None) -> RollupState:
@@ -156,5 +173,5 @@ class RollupStore(VersionedStore):
             last = self.latest()
             if last is None:
                 raise FileNotFoundError(f"no committed state under {self.root}")
-            version = last["version"]
+            return read_rollup_tables(self.spark, last["path"])
         return read_rollup_tables(self.spark, self.version_path(version))

@@ -85,8 +85,7 @@ def stream_categories(spark: SparkSession, source_dir: str, work: str, file_glob
     final, dictionary = counters.read(), names.read()
     if final is None:
         return spark.createDataFrame([], "dim string, userid int, urlid long, name string, clicks long")
-    version = counters.latest_version()
-    dictionary = spark.read.parquet(f"{names.store.version_path(version)}/names")
+    dictionary = names.read(counters.latest_version())
     return final.join(dictionary.select("dim", F.col("id").alias("catid"), "name"), ["dim", "catid"]).select(
         "dim", "userid", "urlid", "name", F.col("clicks").cast("long"))
 

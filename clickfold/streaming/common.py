@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickfold.schema import CLICK_SCHEMA
 from clickfold.sources.clicks import distinct_clicks
+from clickfold.sources.store import VersionedStore
 
 
 def click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -22,22 +22,35 @@ def click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = N
 
 
 class WrittenIds:
-    """Rows a stream has already written, stored per micro-batch.
+    """Rows a stream has already written, one recorded folder per micro-batch.
 
-    ``<path>/batch=<k>`` holds what batch ``k`` wrote. Rewriting one batch's
-    folder is idempotent, and a batch only compares itself with earlier
-    batches, so running a batch twice writes the same rows.
+    Each attempt at batch ``k`` writes a fresh folder and then records it;
+    readers take the newest recorded folder of each batch. A batch compares
+    itself only with earlier batches, so every attempt writes the same rows,
+    and a retried batch never writes over an earlier attempt's files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self.log = VersionedStore(spark, self.path)
+
+    def _paths(self, below: int | None = None) -> list[str]:
+        commits = self.log.commits()
+        if commits is None:
+            return []
+        if below is not None:
+            commits = commits.where(F.col("stream_batch") < F.lit(int(below)))
+        # One folder per batch: the newest attempt that was recorded.
+        newest = commits.groupBy("stream_batch").agg(F.max_by("path", "committed_at").alias("path"))
+        return [r["path"] for r in newest.collect()]
 
     def earlier(self, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        return df.where(F.col("batch") < F.lit(int(batch_id)))
+        paths = self._paths(below=batch_id)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def all(self) -> DataFrame | None:
+        paths = self._paths()
+        return self.spark.read.parquet(*paths) if paths else None
 
     def keep_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Distinct rows of this batch whose id no earlier batch wrote.
@@ -56,8 +69,9 @@ class WrittenIds:
         return rows.join(seen, "id", "left_anti")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        target = f"{self.path}/batch={int(batch_id)}"
-        rows.sortWithinPartitions("id").write.mode("overwrite").parquet(target)
+        target = self.log.new_version_path(int(batch_id) + 1)
+        rows.sortWithinPartitions("id").write.mode("errorifexists").parquet(target)
+        self.log.record(int(batch_id) + 1, target, stream_batch=batch_id)
         return self.spark.read.schema(rows.schema).parquet(target)
 
 

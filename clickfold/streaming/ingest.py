@@ -36,10 +36,10 @@ def stream_ingest(spark: SparkSession, source_dir: str, work: str, as_of,
 
     run_available(click_stream(spark, source_dir, file_glob, files_per_batch), handle,
                   f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(f"{work}/click_log").select(*CLICK_COLUMNS)
-    except Exception:
+    written = log.all()
+    if written is None:
         return spark.createDataFrame([], CLICK_SCHEMA)
+    return written.select(*CLICK_COLUMNS)
 
 
 def stream_click_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

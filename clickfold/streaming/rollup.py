@@ -48,16 +48,22 @@ class StreamingCounters:
         last = self.store.latest()
         return 0 if last is None else last["version"]
 
-    def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v == 0:
-            return None
-        return self.store.spark.read.parquet(f"{self.store.version_path(v)}/{self.table}")
+    def read(self, version: int | None = None) -> DataFrame | None:
+        if version is None:
+            last = self.store.latest()
+            if last is None:
+                return None
+            path = last["path"]
+        else:
+            path = self.store.version_path(version)
+        return self.store.spark.read.parquet(f"{path}/{self.table}")
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write the table for micro-batch ``batch_id`` to a fresh folder and record it."""
         version = int(batch_id) + 1
-        df.write.mode("overwrite").parquet(f"{self.store.version_path(version)}/{self.table}")
-        self.store.record(version, stream_batch=batch_id)
+        path = self.store.new_version_path(version)
+        df.write.mode("errorifexists").parquet(f"{path}/{self.table}")
+        self.store.record(version, path, stream_batch=batch_id)
 
 
 def _time_counter_handler(spark: SparkSession, work: str, as_of, admit_days: int):
