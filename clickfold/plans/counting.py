@@ -146,6 +146,14 @@ GROUP BY k.urlid, n.name
 """
 
 
+# All four dimensions at once, as the category counters hold them.
+CATEGORY_COUNTS_SQL = _CATEGORY_ROWS + """
+SELECT k.dim, CAST(arg_min(k.urluserid, k.id) AS INTEGER) AS userid, k.urlid, n.name,
+       CAST(count(*) AS BIGINT) AS clicks
+FROM k JOIN names n USING (dim, fkey)
+GROUP BY k.dim, k.urlid, n.name
+"""
+
 CLICKS_BY_BROWSER_SQL = _category_sql("browser")
 CLICKS_BY_OS_SQL = _category_sql("os")
 CLICKS_BY_COUNTRY_SQL = _category_sql("country")

@@ -9,6 +9,7 @@ from clickfold.functions import folded
 from clickfold.operators.categories import link_spellings, narrow_for_counting, spelling_totals
 from clickfold.operators.numbering import number_rows
 from clickfold.plans.clock import run_clock
+from clickfold.plans.counting import CATEGORY_COUNTS_SQL
 from clickfold.session import new_work_dir
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 from clickfold.streaming.rollup import StreamingCounters, merge_owned
@@ -95,3 +96,7 @@ def stream_category_rollup(spark: SparkSession, tables_dir: str, as_of=None) ->
     run_clock(spark, as_of)
     return stream_categories(spark, tables_dir, new_work_dir(spark, "stream-categories"),
                              file_glob="click_log.parquet")
+
+
+# Once every file is read, the counters equal those counted from the whole log.
+STREAM_CATEGORY_ROLLUP_SQL = CATEGORY_COUNTS_SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.plans.clock import run_clock
+from clickfold.plans.ingest import CLICK_LOG_INGEST_SQL
 from clickfold.schema import CLICK_COLUMNS, CLICK_SCHEMA
 from clickfold.session import new_work_dir
 from clickfold.sources.clicks import conform_clicks, rejection_reason
@@ -46,3 +47,7 @@ def stream_click_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """The conformed log built by streaming the raw click files."""
     return stream_ingest(spark, tables_dir, new_work_dir(spark, "stream-ingest"),
                          run_clock(spark, as_of), file_glob="click_log.parquet")
+
+
+# Once every file is read, the written log equals the batch ingest of the whole log.
+STREAM_CLICK_INGEST_SQL = CLICK_LOG_INGEST_SQL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickfold.operators.rollups import DAY_ADMIT_DAYS, day_admitted, time_deltas
 from clickfold.plans.clock import run_clock
+from clickfold.plans.counting import BACKFILL_ROLLUPS_SQL
 from clickfold.schema import TIME_COLUMNS, TIME_KEY
 from clickfold.session import new_work_dir
 from clickfold.sources.store import VersionedStore
@@ -135,6 +136,10 @@ def stream_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
                                 run_clock(spark, as_of), file_glob="click_log.parquet")
 
 
+# Once every file is read, the stream holds what the backfill computes.
+STREAM_ROLLUP_SQL = BACKFILL_ROLLUPS_SQL
+
+
 def stream_daily_totals(spark: SparkSession, source_dir: str, work: str,
                         file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Site-wide clicks per calendar day from a click stream; late clicks included."""
@@ -163,3 +168,9 @@ def stream_site_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site-wide clicks per day kept current from the click log read as a stream."""
     return stream_daily_totals(spark, tables_dir, new_work_dir(spark, "stream-daily"),
                                file_glob="click_log.parquet")
+
+
+STREAM_SITE_DAILY_TOTALS_SQL = """
+WITH c AS (SELECT DISTINCT id, date FROM click_log)
+SELECT CAST(date AS DATE) AS day, CAST(count(*) AS BIGINT) AS clicks FROM c GROUP BY 1
+"""

@@ -8,6 +8,9 @@ import pandas as pd
 import pytest
 
 from clickfold.plans import counting, ingest, reports, scheduled, stored
+from clickfold.streaming import categories as stream_categories
+from clickfold.streaming import ingest as stream_ingest
+from clickfold.streaming import rollup as stream_rollup
 
 TABLES = ["click_log", "short_links", "link_counts", "link_category_counts", "category_names", "run_ledger"]
 
@@ -36,6 +39,8 @@ CASES = [
     (counting, "storage_reduction_ratio"), (scheduled, "drain_backlog"),
     (scheduled, "replay_safety_check"), (scheduled, "time_counters_backfill_invariance"),
     (scheduled, "category_batch_invariance"), (scheduled, "rollup_state_write"),
+    (stream_rollup, "stream_rollup"), (stream_rollup, "stream_site_daily_totals"),
+    (stream_categories, "stream_category_rollup"), (stream_ingest, "stream_click_ingest"),
 ]
 
 
