@@ -19,9 +19,10 @@ from clickfold.operators.categories import (
     category_rows,
     spelling_totals,
 )
-from clickfold.operators.joins import salted_join
+from clickfold.operators.joins import lookup_join, salted_join
 from clickfold.plans.clock import run_clock
 from clickfold.plans.sqlparts import category_rows as category_rows_sql
+from clickfold.session import cut_lineage
 from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.tables import read_clicks, read_ledger, read_links, read_time_counters
 
@@ -96,6 +97,11 @@ WHERE p.owners > 1 OR (s.userid IS NOT NULL AND (p.lo <> s.userid OR p.hi <> s.u
 """
 
 
+# Largest id span of one scan block. Click ids are distinct after de-duplication,
+# so no block's ordered window holds more rows than this, however large the log.
+LATE_BLOCK_IDS = 1_000_000
+
+
 def late_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks dated more than a day before the newest click that arrived earlier.
 
@@ -109,16 +115,15 @@ def late_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     if lo is None:
         return clicks.select("id", "urlid", "date", F.col("date").alias("seen"),
                              F.lit(0).alias("lag_days")).limit(0)
-    blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
-    width = max(1, -(-(hi - lo + 1) // blocks))
+    span = hi - lo + 1
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, -(-span // LATE_BLOCK_IDS))
+    width = max(1, -(-span // blocks))
     tagged = clicks.withColumn("block", F.floor((F.col("id") - F.lit(lo)) / F.lit(width)))
-    before = tagged.groupBy("block").agg(F.max("date").alias("bmax")).withColumn(
+    before = cut_lineage(tagged.groupBy("block").agg(F.max("date").alias("bmax")).withColumn(
         "prior", F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    )
+    ).select("block", "prior"))
     inside = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = tagged.withColumn("inblock", F.max("date").over(inside)).join(
-        F.broadcast(before.select("block", "prior")), "block"
-    )
+    scanned = lookup_join(tagged.withColumn("inblock", F.max("date").over(inside)), before, ["block"])
     seen = F.greatest(F.col("inblock"), F.col("prior"))
     lag = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("seen"))
     day = F.lit(86_400_000_000)

@@ -78,3 +78,16 @@ def test_job_matches_sql(spark, data_root, folder, module, name):
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns)
     pd.testing.assert_frame_equal(_frame(got, cols), _frame(want, cols))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_clicks_with_many_small_blocks(spark, data_root, folder, monkeypatch):
+    """The block scan gives the same rows when every block holds only a few ids."""
+    monkeypatch.setattr(reports, "LATE_BLOCK_IDS", 7)
+    tables = str(data_root / folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW click_log AS SELECT * FROM '{tables}/click_log.parquet'")
+    got = reports.late_click_report(spark, tables).toPandas()
+    want = con.sql(reports.LATE_CLICK_REPORT_SQL).df()
+    cols = list(got.columns)
+    pd.testing.assert_frame_equal(_frame(got, cols), _frame(want, cols))
