@@ -65,12 +65,16 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
 def write_rollup_tables(state: RollupState, path: str) -> None:
     """Store the state as the deployment's tables under ``path``, ledger last.
 
-    Time counters are partitioned by type so one grain is read alone; each
-    dimension gets its own counter and name table keyed by dictionary id.
-    ``path`` must not hold tables yet: nothing already stored is replaced.
+    Time counters are partitioned by type so one grain is read alone, and
+    range-partitioned on ``type, urlid`` so many tasks share the write and
+    each file covers a narrow span of links that a per-link read can skip
+    to. Each dimension gets its own counter and name table keyed by
+    dictionary id. ``path`` must not hold tables yet: nothing already stored
+    is replaced.
     """
     (state.time_counters.select(*TIME_COLUMNS)
-     .repartition("type").write.mode("errorifexists").partitionBy("type")
+     .repartitionByRange("type", "urlid").sortWithinPartitions("type", "urlid", "date")
+     .write.mode("errorifexists").partitionBy("type")
      .parquet(f"{path}/time_counters"))
     # The four per-dimension tables are cut from one computation of each long
     # table: it is materialised once (spilling to disk if needed) rather than
