@@ -28,7 +28,7 @@ from clickfold.plans.clock import run_clock
 from clickfold.plans.pipelines import backfill, empty_state, fold_batch, incremental_run
 from clickfold.plans.sqlparts import BATCH, BOUNDS, ENCODED, EXTENDED_DICTIONARY, category_rows
 from clickfold.schema import CATEGORY_COLUMNS, CLICK_COLUMNS, CLICK_SCHEMA, LEDGER_COLUMNS, TIME_COLUMNS
-from clickfold.session import cut_lineage, new_work_dir
+from clickfold.session import cut_lineage, new_work_dir, rows_frame
 from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.store import RollupState, RollupStore, read_rollup_tables, write_rollup_tables
 from clickfold.sources.tables import (
@@ -328,7 +328,7 @@ def replay_safety_check(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     for check, df in (("replay", replayed), ("abort", after_abort)):
         n = _diff_count(once, df, ["userid", "urlid", "type", "date"]).count()
         rows.append((check, n == 0, n))
-    return spark.createDataFrame(rows, "check string, passed boolean, differing_rows long")
+    return rows_frame(spark, rows, "check string, passed boolean, differing_rows long")
 
 
 REPLAY_SAFETY_CHECK_SQL = """SELECT 'replay' AS "check", true AS passed, CAST(0 AS BIGINT) AS differing_rows
@@ -361,7 +361,7 @@ def time_counters_backfill_invariance(spark: SparkSession, tables_dir: str, as_o
         time, runs = _drain_time_counters(clicks, as_of, span)
         n = _diff_count(reference, time, ["userid", "urlid", "type", "date"]).count()
         rows.append((int(span), runs, n == 0, n))
-    return spark.createDataFrame(rows, "span int, runs long, matches boolean, mismatched_rows long")
+    return rows_frame(spark, rows, "span int, runs long, matches boolean, mismatched_rows long")
 
 
 TIME_COUNTERS_BACKFILL_INVARIANCE_SQL = """SELECT span, CAST(ceil(mx / span) AS BIGINT) AS runs, true AS matches,
@@ -398,7 +398,7 @@ def category_batch_invariance(spark: SparkSession, tables_dir: str, as_of=None,
     ).groupBy("dim").agg(F.count(F.lit(1)).alias("bad"))
     rows_i = incremental.groupBy("dim").agg(F.count(F.lit(1)).alias("rows_incremental"))
     rows_r = reference.groupBy("dim").agg(F.count(F.lit(1)).alias("rows_backfill"))
-    dims = spark.createDataFrame([(d,) for d in DIMENSIONS], "dim string")
+    dims = rows_frame(spark, [(d,) for d in DIMENSIONS], "dim string")
     return (dims.join(rows_i, "dim", "left").join(rows_r, "dim", "left").join(diff, "dim", "left")
             .select("dim",
                     F.coalesce("rows_incremental", F.lit(0)).cast("long").alias("rows_incremental"),
@@ -555,7 +555,7 @@ def rollup_state_write(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     for p in parts[1:]:
         union = union.unionByName(p)
     names = ["time_counters"] + [f"{d}_counts" for d in DIMENSIONS] + [f"{d}_names" for d in DIMENSIONS] + ["ledger"]
-    tables = spark.createDataFrame([(n,) for n in names], "table_name string")
+    tables = rows_frame(spark, [(n,) for n in names], "table_name string")
     agg = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"), F.sum("clicks").alias("clicks"))
     return tables.join(agg, "table_name", "left").select(
         "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.col("clicks").cast("long")

@@ -67,3 +67,26 @@ def cut_lineage(df):
     path = new_work_dir(spark, "cut")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_frame(spark: SparkSession, rows, schema):
+    """A DataFrame of a few driver-side rows, built from literals in the JVM.
+
+    ``spark.createDataFrame`` on a Python list ships the rows through Python
+    workers on every read; for the handful of rows of a commit record, a
+    report or an empty table, literal expressions over a one-row range stay in
+    the JVM. ``schema`` is a ``StructType`` or a DDL string.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(row), fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from clickfold.functions import DIMENSIONS
+from clickfold.session import rows_frame
 from clickfold.schema import (
     CATEGORY_COLUMNS,
     DICTIONARY_COLUMNS,
@@ -156,7 +157,7 @@ class VersionedStore:
                None if purged_through is None else int(purged_through),
                None if stream_batch is None else int(stream_batch),
                _dt.datetime.now(_dt.timezone.utc).isoformat(), path)
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+        (rows_frame(self.spark, [row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
 

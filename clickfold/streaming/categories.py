@@ -10,7 +10,7 @@ from clickfold.operators.categories import link_spellings, narrow_for_counting,
 from clickfold.operators.numbering import number_rows
 from clickfold.plans.clock import run_clock
 from clickfold.plans.counting import CATEGORY_COUNTS_SQL
-from clickfold.session import new_work_dir
+from clickfold.session import new_work_dir, rows_frame
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 from clickfold.streaming.rollup import StreamingCounters, merge_owned
 
@@ -85,7 +85,7 @@ def stream_categories(spark: SparkSession, source_dir: str, work: str, file_glob
                   f"{work}/checkpoint")
     final, dictionary = counters.read(), names.read()
     if final is None:
-        return spark.createDataFrame([], "dim string, userid int, urlid long, name string, clicks long")
+        return rows_frame(spark, [], "dim string, userid int, urlid long, name string, clicks long")
     dictionary = names.read(counters.latest_version())
     return final.join(dictionary.select("dim", F.col("id").alias("catid"), "name"), ["dim", "catid"]).select(
         "dim", "userid", "urlid", "name", F.col("clicks").cast("long"))

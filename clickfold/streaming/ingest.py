@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickfold.plans.clock import run_clock
 from clickfold.plans.ingest import CLICK_LOG_INGEST_SQL
 from clickfold.schema import CLICK_COLUMNS, CLICK_SCHEMA
-from clickfold.session import new_work_dir
+from clickfold.session import new_work_dir, rows_frame
 from clickfold.sources.clicks import conform_clicks, rejection_reason
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 
@@ -39,7 +39,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, work: str, as_of,
                   f"{work}/checkpoint")
     written = log.all()
     if written is None:
-        return spark.createDataFrame([], CLICK_SCHEMA)
+        return rows_frame(spark, [], CLICK_SCHEMA)
     return written.select(*CLICK_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from clickfold.operators.rollups import DAY_ADMIT_DAYS, day_admitted, time_delta
 from clickfold.plans.clock import run_clock
 from clickfold.plans.counting import BACKFILL_ROLLUPS_SQL
 from clickfold.schema import TIME_COLUMNS, TIME_KEY
-from clickfold.session import new_work_dir
+from clickfold.session import new_work_dir, rows_frame
 from clickfold.sources.store import VersionedStore
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 
@@ -110,7 +110,7 @@ def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
                   f"{work}/checkpoint")
     final = counters.read()
     if final is None:
-        return spark.createDataFrame([], "userid int, urlid long, type int, date date, clicks long")
+        return rows_frame(spark, [], "userid int, urlid long, type int, date date, clicks long")
     return final.select(*TIME_COLUMNS)
 
 
@@ -160,7 +160,7 @@ def stream_daily_totals(spark: SparkSession, source_dir: str, work: str,
                   f"{work}/checkpoint")
     final = totals.read()
     if final is None:
-        return spark.createDataFrame([], "day date, clicks long")
+        return rows_frame(spark, [], "day date, clicks long")
     return final.select("day", F.col("clicks").cast("long"))
 
 
