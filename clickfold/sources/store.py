@@ -42,6 +42,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("stream_batch", T.LongType(), True),
         T.StructField("committed_at", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
+        # Smallest and largest click id in the folder, where the writer knows
+        # them: readers skip folders whose id span misses the ids they want.
+        T.StructField("min_id", T.LongType(), True),
+        T.StructField("max_id", T.LongType(), True),
     ]
 )
 
@@ -150,13 +154,18 @@ class VersionedStore:
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
     def record(self, version: int, path: str, applied_through=None, purged_through=None,
-               stream_batch=None):
-        """Append the commit record that makes ``version`` (stored at ``path``) visible."""
+               stream_batch=None, id_span=None):
+        """Append the commit record that makes ``version`` (stored at ``path``) visible.
+
+        ``id_span`` is ``(min_id, max_id)`` of the rows at ``path``, if known.
+        """
+        lo, hi = (None, None) if id_span is None else id_span
         row = (int(version),
                None if applied_through is None else int(applied_through),
                None if purged_through is None else int(purged_through),
                None if stream_batch is None else int(stream_batch),
-               _dt.datetime.now(_dt.timezone.utc).isoformat(), path)
+               _dt.datetime.now(_dt.timezone.utc).isoformat(), path,
+               None if lo is None else int(lo), None if hi is None else int(hi))
         (rows_frame(self.spark, [row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 

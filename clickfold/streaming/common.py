@@ -27,25 +27,38 @@ class WrittenIds:
     Each attempt at batch ``k`` writes a fresh folder and then records it;
     readers take the newest recorded folder of each batch. A batch compares
     itself only with earlier batches, so every attempt writes the same rows,
-    and a retried batch never writes over an earlier attempt's files.
+    and a retried batch never writes over an earlier attempt's files. Each
+    record carries the folder's id span, so a batch opens only the earlier
+    folders whose ids can overlap its own, not every folder ever written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log = VersionedStore(spark, self.path)
 
-    def _paths(self, below: int | None = None) -> list[str]:
+    def _paths(self, below: int | None = None, id_span=None) -> list[str]:
         commits = self.log.commits()
         if commits is None:
             return []
         if below is not None:
             commits = commits.where(F.col("stream_batch") < F.lit(int(below)))
         # One folder per batch: the newest attempt that was recorded.
-        newest = commits.groupBy("stream_batch").agg(F.max_by("path", "committed_at").alias("path"))
+        newest = commits.groupBy("stream_batch").agg(
+            F.max_by(F.struct("path", "min_id", "max_id"), "committed_at").alias("f")
+        ).select("f.*")
+        if id_span is not None:
+            # Folders whose recorded id span misses the wanted ids are not
+            # listed or opened; a folder without a recorded span is kept.
+            lo, hi = int(id_span[0]), int(id_span[1])
+            newest = newest.where(
+                F.col("min_id").isNull() | F.col("max_id").isNull()
+                | ((F.col("min_id") <= F.lit(hi)) & (F.col("max_id") >= F.lit(lo)))
+            )
         return [r["path"] for r in newest.collect()]
 
-    def earlier(self, batch_id: int) -> DataFrame | None:
-        paths = self._paths(below=batch_id)
+    def earlier(self, batch_id: int, id_span=None) -> DataFrame | None:
+        """Rows of batches before ``batch_id``; only folders overlapping ``id_span`` if given."""
+        paths = self._paths(below=batch_id, id_span=id_span)
         return self.spark.read.parquet(*paths) if paths else None
 
     def all(self) -> DataFrame | None:
@@ -59,20 +72,23 @@ class WrittenIds:
         row-group statistics on the sorted files turn into a narrow scan.
         """
         rows = distinct_clicks(rows)
-        prior = self.earlier(batch_id)
-        if prior is None:
-            return rows
         lo, hi = rows.agg(F.min("id"), F.max("id")).first()
         if lo is None:
             return rows
+        prior = self.earlier(batch_id, (lo, hi))
+        if prior is None:
+            return rows
         seen = prior.where(F.col("id").between(lo, hi)).select("id")
         return rows.join(seen, "id", "left_anti")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         target = self.log.new_version_path(int(batch_id) + 1)
         rows.sortWithinPartitions("id").write.mode("errorifexists").parquet(target)
-        self.log.record(int(batch_id) + 1, target, stream_batch=batch_id)
-        return self.spark.read.schema(rows.schema).parquet(target)
+        written = self.spark.read.schema(rows.schema).parquet(target)
+        span = tuple(written.agg(F.min("id"), F.max("id")).first())
+        self.log.record(int(batch_id) + 1, target, stream_batch=batch_id,
+                        id_span=None if span[0] is None else span)
+        return written
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -90,3 +90,29 @@ def test_continuous_trigger_keeps_counters_current(spark, data_root, tmp_path):
         "userid", "urlid", "type", "date", "clicks")
     expected, _ = backfill(clicks, AS_OF)
     assert _rows(final) == _rows(expected.time_counters)
+
+
+def test_written_ids_open_only_overlapping_folders(spark, tmp_path):
+    from clickfold.streaming.common import WrittenIds
+
+    ids = WrittenIds(spark, str(tmp_path / "ids"))
+
+    def batch(values):
+        return spark.createDataFrame([(v,) for v in values], "id long")
+
+    # A repeated id, an empty batch and batches whose spans interleave.
+    ids.write(ids.keep_new(batch([1, 5, 5, 10]), 0), 0)
+    ids.write(ids.keep_new(batch([100, 110]), 1), 1)
+    ids.write(ids.keep_new(batch([]), 2), 2)
+    ids.write(ids.keep_new(batch([7, 120]), 3), 3)
+
+    assert len(ids._paths(below=4)) == 4
+    # Batches 1 (100..110) and 3 (7..120) and the empty folder, which records
+    # no span, overlap 101..105; batch 0 (1..10) does not.
+    assert len(ids._paths(below=4, id_span=(101, 105))) == 3
+    assert len(ids._paths(below=2, id_span=(101, 105))) == 1
+    # Batches 0 and 3 and the empty folder overlap 6..8; batch 1 does not.
+    assert len(ids._paths(below=4, id_span=(6, 8))) == 3
+    fresh = ids.keep_new(batch([5, 7, 105, 110, 121]), 4)
+    assert _rows(fresh) == [(105,), (121,)]
+    assert _rows(ids.all()) == [(1,), (5,), (7,), (10,), (100,), (110,), (120,)]
