@@ -82,11 +82,20 @@ def rows_frame(spark: SparkSession, rows, schema):
 
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
+    import datetime as _dt
+
+    def value(v, data_type):
+        # A wall-clock time into a zone-less column goes in as text, so neither
+        # the machine's nor the session's time zone can shift it.
+        if isinstance(v, _dt.datetime) and isinstance(data_type, T.TimestampNTZType):
+            return F.lit(v.replace(tzinfo=None).isoformat(sep=" ")).cast(data_type)
+        return F.lit(v).cast(data_type)
+
     fields = schema.fields
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(row), fields)])
+        F.struct(*[value(v, f.dataType).alias(f.name) for v, f in zip(tuple(row), fields)])
         for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs)))

@@ -29,3 +29,25 @@ def test_batch_filter_is_pushed_to_parquet(spark, data_root, tmp_path):
 
     plan = _plan(batch_slice(spark.read.parquet(stored), 100, 200))
     assert "PushedFilters" in plan and "GreaterThan(id,100)" in plan
+
+
+def test_small_frames_stay_in_the_jvm(spark):
+    import datetime as dt
+
+    from clickfold.schema import LEDGER_SCHEMA
+    from clickfold.session import rows_frame
+
+    rows = [(1, 0, dt.datetime(2025, 12, 31, 23, 55), 0), (2, 41421, None, None)]
+    got = rows_frame(spark, rows, LEDGER_SCHEMA)
+    assert [f.dataType for f in got.schema.fields] == [f.dataType for f in LEDGER_SCHEMA.fields]
+    assert [tuple(r) for r in got.orderBy("id").collect()] == rows
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert [tuple(r) for r in rows_frame(spark, rows, LEDGER_SCHEMA).orderBy("id").collect()] == rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    plan = _plan(got)
+    assert "ExistingRDD" not in plan and "Python" not in plan
+    empty = rows_frame(spark, [], "check string, passed boolean")
+    assert empty.count() == 0 and empty.columns == ["check", "passed"]
