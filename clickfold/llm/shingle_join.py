@@ -22,9 +22,9 @@ from clickfold.session import cut_lineage
 
 SHINGLE, PERCENT = 5, 80
 #: A shingle that so many documents share comes last in the common order.
-FREQUENT = 100
+FREQUENT = 4
 #: Shingles below this part of the hash range come first in the order.
-FIRST_PART = 0.22
+FIRST_PART = 0.3
 #: Bytes of text in a block of a tile.
 BLOCK_BYTES = 8_000_000
 
@@ -96,26 +96,43 @@ def describe(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest array<long>, first array<long>")
 
 
+def meet_by_size(postings: DataFrame) -> DataFrame:
+    """Edges (a, b) between documents with a common shingle and sizes that allow a link.
+
+    Linked sizes differ by a quarter at most, so they lie in one band or in
+    neighbours. Every band is a tile together with the one below it, and its
+    documents meet at the smallest id: n documents make n - 1 edges.
+    """
+    band = F.floor(F.log("n_shingles") / math.log(100 / PERCENT) + 1e-9)
+    tiles = postings.select("doc_id", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
+    meeting = tiles.groupBy("shingle", "band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return tiles.join(meeting, ["shingle", "band"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+
+
 def candidate_edges(described: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect any two documents with a shingle in common among the first of both.
+    """Edges (a, b) that connect any two documents which may link.
+
+    Linked documents have a shingle in common among the first of both, in any
+    order of shingles. Frequent shingles come last in the order: they only
+    count for documents that have too few others to fill their part of it.
 
-    Documents meet at the smallest id that has the shingle, so a shingle of n
-    documents makes n - 1 edges. Frequent shingles come last in the order: they
-    only count for documents that have too few others to fill their part of it.
+    A document that links shares all but a fifth of its shingles with one
+    other. If more than that many of its first shingles are its own, it is left out.
     """
-    postings = described.select("doc_id", F.explode("first").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    postings = cut_lineage(postings.join(shared, "shingle"))
-    rare = postings.where((F.col("n") < FREQUENT) & (F.col("doc_id") != F.col("least"))).select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    frequent = postings.where(F.col("n") >= FREQUENT).select("doc_id", "shingle")
-    need = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100) + 1
-    short = (frequent.groupBy("doc_id").agg(F.count(F.lit(1)).alias("frequent"))
-             .join(described.select("doc_id", need.alias("need"), F.size("first").alias("size")), "doc_id")
-             .where(F.col("size") - F.col("frequent") < F.col("need")).select("doc_id").distinct())
-    frequent = frequent.join(short, "doc_id")
-    meeting = frequent.groupBy("shingle").agg(F.min("doc_id").alias("b"))
-    often = frequent.join(meeting, "shingle").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    return rare.unionByName(often).distinct()
+    first = described.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+    spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100)
+    sizes = described.select("doc_id", spare.alias("spare"), F.size("first").alias("size"))
+    for _ in range(2):  # what only documents left out had in common is one document's own the second time
+        shared = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        postings = cut_lineage(first.join(shared, "shingle"))
+        able = (postings.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared")).join(sizes, "doc_id")
+                .where(F.col("size") - F.col("shared") <= F.col("spare")).select("doc_id").distinct())
+        postings = postings.join(cut_lineage(able), "doc_id")
+        first = postings.drop("n")
+    frequent = postings.where(F.col("n") >= FREQUENT)
+    short = (frequent.groupBy("doc_id").agg(F.count(F.lit(1)).alias("frequent")).join(sizes, "doc_id")
+             .where(F.col("size") - F.col("frequent") <= F.col("spare")).select("doc_id").distinct())
+    return meet_by_size(postings.where(F.col("n") < FREQUENT)).unionByName(meet_by_size(frequent.join(short, "doc_id")))
 
 
 def linked_in_tile(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
