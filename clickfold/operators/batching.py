@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 DEFAULT_SPAN = 200_000
 
 
-def bounds_frame(clicks: DataFrame, ledger: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+def bounds_frame(clicks: DataFrame, ledger: DataFrame, span: int = DEFAULT_SPAN,
+                 counted_through: int = 0) -> DataFrame:
     """One row: ``last_statid, min_id, max_id, batch_end, purge_end, last_run_id``.
 
-    ``last_statid`` is the largest checkpoint in the ledger (0 if none). The
+    ``last_statid`` is the largest checkpoint in the ledger, or
+    ``counted_through`` if the stored counters are ahead of the ledger. The
     batch ends at ``min(last_statid + span, max_id)``, or stays at the
     checkpoint when nothing is pending; the purge range ends at
     ``min(min_id + span, batch_end)``, NULL on an empty log. Both inputs are
@@ -33,7 +35,7 @@ def bounds_frame(clicks: DataFrame, ledger: DataFrame, span: int = DEFAULT_SPAN)
         F.lit(None).cast("long").alias("hi"), F.col("id").alias("run"),
     )
     agg = ids.unionByName(runs).agg(
-        F.coalesce(F.max("ck"), F.lit(0).cast("long")).alias("last_statid"),
+        F.greatest(F.max("ck"), F.lit(int(counted_through)).cast("long")).alias("last_statid"),
         F.min("lo").alias("min_id"),
         F.max("hi").alias("max_id"),
         F.max("run").alias("last_run_id"),
@@ -67,9 +69,10 @@ class Bounds:
         return (self.last_run_id or 0) + 1
 
 
-def read_bounds(clicks: DataFrame, ledger: DataFrame, span: int = DEFAULT_SPAN) -> Bounds:
+def read_bounds(clicks: DataFrame, ledger: DataFrame, span: int = DEFAULT_SPAN,
+                counted_through: int = 0) -> Bounds:
     """Collect the one-row bounds to the driver (a handful of scalars)."""
-    row = bounds_frame(clicks, ledger, span).first()
+    row = bounds_frame(clicks, ledger, span, counted_through).first()
     return Bounds(**row.asDict())
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions import CATEGORY_WIDTH, DIMENSIONS, bounded, folded, referrer_origin
-from clickfold.operators.joins import lookup_join
 from clickfold.session import cut_lineage
 
 
@@ -97,7 +96,7 @@ def counts_by_value(per_link: DataFrame, names: DataFrame) -> DataFrame:
     """
     mapping = names.select("dim", "value", "name")
     return (
-        lookup_join(per_link, mapping, ["dim", "value"])
+        per_link.join(mapping, ["dim", "value"])
         .groupBy("dim", "urlid", "name")
         .agg(
             F.sum("clicks").alias("clicks"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import folded
 from clickfold.operators.categories import canonical_names
-from clickfold.operators.joins import lookup_join
 from clickfold.operators.numbering import number_rows
 from clickfold.schema import DICTIONARY_COLUMNS
 from clickfold.session import cut_lineage
@@ -88,7 +87,7 @@ def encode_counts(per_link: DataFrame, mapping: DataFrame) -> DataFrame:
     spellings of one value add up and the owner is that of the lowest click id.
     """
     return (
-        lookup_join(per_link, mapping, ["dim", "value"])
+        per_link.join(mapping, ["dim", "value"])
         .groupBy("dim", "urlid", "catid")
         .agg(
             F.sum("clicks").alias("clicks"),

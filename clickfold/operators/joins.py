@@ -1,34 +1,10 @@
-"""Joins against small lookup tables, broadcast only behind a checked bound.
-
-A spelling-to-value map is as large as a dimension's vocabulary, which is
-usually small but not bounded by anything in the data. The map is counted
-first; only when it is under the bound is it broadcast, which also removes any
-skew on the join key (one browser can carry a third of all rows). Above the
-bound the join is left to a shuffle, where adaptive execution splits skewed
-partitions.
-"""
+"""Joins of raw clicks on a key that a few values dominate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup table that may be sent whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def lookup_join(big: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to ``lookup``, broadcasting ``lookup`` only if it is small.
-
-    ``lookup`` should be materialised (its count is an action); the count
-    reads only as far as ``max_rows + 1`` rows.
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    side = F.broadcast(lookup) if small else lookup
-    return big.join(side, on, how)
-
-
 # A key holding more than this share of a table's rows is spread over tasks.
 HOT_KEY_SHARE = 0.01
 # Number of tasks a hot key is spread over.

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from clickfold.session import cut_lineage
 
 
-# Inputs up to this many rows are numbered by one window per group: a bound
-# checked by counting, so no task ever sorts more than this.
-SMALL_INPUT_ROWS = 1_000_000
-# Rows per range partition when numbering larger inputs.
+# Rows per range partition.
 ROWS_PER_PARTITION = 2_000_000
 
 
@@ -26,16 +23,11 @@ def number_rows(
     """Add ``rank``: 1, 2, ... within each ``group`` value, following ``order``.
 
     ``order`` must be unique within a group. ``df`` should be cheap to count
-    (materialised). Small inputs get a ``row_number`` window; larger ones are
-    range-partitioned, and the partition-count table, at most
+    (materialised). It is range-partitioned, and the partition-count table, at most
     ``num_partitions`` rows per group (a bound fixed here), is broadcast. The
     laid-out rows are materialised because positions depend on the layout.
     """
     spark = df.sparkSession
-    rows = df.limit(SMALL_INPUT_ROWS + 1).count() if num_partitions is None else None
-    if rows is not None and rows <= SMALL_INPUT_ROWS:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w).cast("long"))
     n = num_partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION)
     )

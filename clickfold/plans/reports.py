@@ -19,7 +19,7 @@ from clickfold.operators.categories import (
     category_rows,
     spelling_totals,
 )
-from clickfold.operators.joins import lookup_join, salted_join
+from clickfold.operators.joins import salted_join
 from clickfold.plans.clock import run_clock
 from clickfold.plans.sqlparts import category_rows as category_rows_sql
 from clickfold.session import cut_lineage
@@ -123,7 +123,7 @@ def late_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prior", F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     ).select("block", "prior"))
     inside = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = lookup_join(tagged.withColumn("inblock", F.max("date").over(inside)), before, ["block"])
+    scanned = tagged.withColumn("inblock", F.max("date").over(inside)).join(before, ["block"])
     seen = F.greatest(F.col("inblock"), F.col("prior"))
     lag = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("seen"))
     day = F.lit(86_400_000_000)
@@ -361,15 +361,15 @@ def approx_link_click_quantiles(spark: SparkSession, tables_dir: str,
 
 
 def link_traffic_forecast(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 7,
-                          decay: float = 0.97, history_days: int = 28) -> DataFrame:
+                          decay: float = 0.97) -> DataFrame:
     """Forecast each link's clicks for each of the next ``horizon`` days.
 
-    The daily level is an exponentially weighted mean of the link's last
-    ``history_days`` days (missing days count as zero; a slow decay, since
+    The daily level is an exponentially weighted mean of all the link's
+    retained days (missing days count as zero; a slow decay, since
     link traffic comes in bursts that a fast one would chase), taken from the stored
     day counters plus the raw clicks not yet counted (ids above the
     checkpoint). It is blended with the link's average day over the stored
-    month counters of the last three full months, which steadies links with
+    month counters of all retained full months, which steadies links with
     sparse days. Output ``urlid, day, clicks_est``.
     """
     as_of = run_clock(spark, as_of)
@@ -380,18 +380,16 @@ def link_traffic_forecast(spark: SparkSession, tables_dir: str, as_of=None, hori
         read_clicks(spark, tables_dir).select("id", "date", "urlid").where(F.col("id") > F.lit(int(ck)))
     ).groupBy("urlid", F.to_date("date").alias("date")).agg(F.count(F.lit(1)).alias("clicks"))
     days = (stored.where(F.col("type") == 1).select("urlid", "date", "clicks").unionByName(fresh)
-            .where((F.col("date") < today) & (F.col("date") >= F.date_sub(today, history_days)))
+            .where((F.col("date") < today))
             .groupBy("urlid", "date").agg(F.sum("clicks").alias("clicks")))
     age = F.datediff(today, F.col("date")) - F.lit(1)
-    norm = sum(decay ** a for a in range(history_days))
+    norm = 1 / (1 - decay)
     level = days.groupBy("urlid").agg(
         (F.sum(F.col("clicks") * F.pow(F.lit(decay), age)) / F.lit(norm)).alias("level")
     )
-    month_lo = F.add_months(F.trunc(today, "month"), -3)
-    months = stored.where((F.col("type") == 2) & (F.col("date") >= month_lo)
-                          & (F.col("date") < F.trunc(today, "month")))
+    months = stored.where((F.col("type") == 2) & (F.col("date") < F.trunc(today, "month")))
     base = months.groupBy("urlid").agg(
-        (F.sum("clicks") / F.datediff(F.trunc(today, "month"), month_lo)).alias("base")
+        (F.sum("clicks") / F.datediff(F.trunc(today, "month"), F.min("date"))).alias("base")
     )
     links = level.join(base, "urlid", "full_outer")
     est = (F.when(F.col("level").isNull(), F.col("base"))

@@ -203,23 +203,37 @@ def commit_run(store: RollupStore, result, archive_root: str | None) -> int:
     The weekly archive is appended before the commit, so a failed run leaves
     at most an extra archive copy and never a purge without a copy. The purge
     itself is recorded with the commit (``purged_through``); readers of the log
-    apply it as an id filter, which reaches the Parquet scan.
+    apply it as an id filter, which reaches the Parquet scan. The mark never
+    falls, and ids at or below it are not archived again.
     """
+    last = store.latest()
+    purged = None if last is None else last["purged_through"]
+    marks = [x for x in (purged, result.bounds.purge_end) if x is not None]
     if archive_root is not None and result.bounds.purge_end is not None:
-        result.archived.write.mode("append").partitionBy("run_week").parquet(archive_root)
+        purge_through(result.archived, purged).write.mode("append").partitionBy("run_week").parquet(archive_root)
     return store.commit(
         result.state,
         applied_through=result.bounds.batch_end,
-        purged_through=result.bounds.purge_end,
+        purged_through=max(marks, default=None),
     )
 
 
-def incremental_rollup_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """One scheduled run over the stored tables; returns the committed time counters."""
+def incremental_rollup_run(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """One scheduled run over the stored tables; returns the committed time counters.
+
+    With a ``state_dir``, a run continues from the state, checkpoint and purge
+    mark that the run before it committed there. Without one it starts from
+    the stored tables and commits to a fresh folder.
+    """
     as_of = run_clock(spark, as_of)
-    work = new_work_dir(spark, "scheduled-run")
+    work = state_dir or new_work_dir(spark, "scheduled-run")
     store = RollupStore(spark, f"{work}/state")
-    result = incremental_run(load_state(spark, tables_dir), read_clicks(spark, tables_dir), as_of)
+    last, clicks = store.latest(), read_clicks(spark, tables_dir)
+    if last is None:
+        result = incremental_run(load_state(spark, tables_dir), clicks, as_of)
+    else:
+        result = incremental_run(store.read(), purge_through(clicks, last["purged_through"]), as_of,
+                                 applied_through=last["applied_through"])
     commit_run(store, result, f"{work}/weekly_archive")
     return store.read().time_counters
 
@@ -239,18 +253,20 @@ SELECT * FROM m WHERE NOT (type = 1 AND date < DATE '2025-10-31') AND NOT (type
 UNION ALL SELECT userid, urlid, type, date, clicks FROM link_counts WHERE type NOT IN (1, 2, 3)"""
 
 
-def drain_backlog(spark: SparkSession, tables_dir: str, as_of=None, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Repeat scheduled runs until every logged id is counted; one row per run.
+def drain_backlog(spark: SparkSession, tables_dir: str, as_of=None, span: int = DEFAULT_SPAN,
+                  state_dir: str | None = None) -> DataFrame:
+    """Repeat scheduled runs until every logged id is counted; one row per run of this call.
 
     Each run commits its counters and checkpoint together into a versioned
-    store, and the next run resumes from the committed ledger, so a stopped
-    drain picks up where the last commit left it. Reports each run's id range
+    store, and the next run resumes from the committed ledger. A stopped drain
+    called again with its ``state_dir`` picks up where the last commit left it. Reports each run's id range
     and distinct clicks.
     """
     as_of = run_clock(spark, as_of)
     clicks = read_clicks(spark, tables_dir)
-    store = RollupStore(spark, f"{new_work_dir(spark, 'drain')}/state")
-    store.commit(load_state(spark, tables_dir))
+    store = RollupStore(spark, f"{state_dir or new_work_dir(spark, 'drain')}/state")
+    if store.latest() is None:
+        store.commit(load_state(spark, tables_dir))
     runs = []
     while True:
         last = store.latest()
@@ -477,7 +493,7 @@ def archive_weekly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     rows = weekly_rows(archive_rows(clicks, b.min_id, b.purge_end), run_clock(spark, as_of))
     path = f"{new_work_dir(spark, 'archive')}/weekly"
     rows.write.mode("append").partitionBy("run_week").parquet(path)
-    return spark.read.parquet(path).select(*CLICK_COLUMNS, F.col("run_week").cast("long"), "slot")
+    return spark.read.schema(rows.schema).parquet(path).select(*CLICK_COLUMNS, F.col("run_week").cast("long"), "slot")
 
 
 ARCHIVE_WEEKLY_SQL = f"""WITH {BOUNDS}

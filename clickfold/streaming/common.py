@@ -13,7 +13,16 @@ from clickfold.sources.store import VersionedStore
 
 def click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                  files_per_batch: int = 1) -> DataFrame:
-    """Click files as a stream, read under the declared schema (no inference)."""
+    """Click files as a stream, read under the declared schema (no inference).
+
+    ``file_glob`` picks one file of ``source_dir``. A table stored under that
+    name as a folder of part files is read part by part.
+    """
+    if file_glob:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{file_glob}")
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if files.exists(path) and files.getFileStatus(path).isDirectory():
+            source_dir, file_glob = f"{source_dir}/{file_glob}", None
     reader = (spark.readStream.schema(CLICK_SCHEMA)
               .option("maxFilesPerTrigger", int(files_per_batch)))
     if file_glob:
