@@ -155,9 +155,10 @@ def text_of(root: Element, template: set[int]) -> str:
                 pieces.append(x)
                 continue
             prose = inside and x.tag in PROSE or x.tag in ("html", "body", "article", "main")
+            gap = [] if x.tag in INLINE else [" "]
             if is_noise(x) or not prose and int.from_bytes(x.digest, "big", signed=True) in template:
+                left += gap
                 continue
-            gap = [] if x.tag in INLINE else [" "]
             left += gap + x.parts[::-1] + gap
     return " ".join("".join(pieces).split())
 
