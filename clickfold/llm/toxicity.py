@@ -6,15 +6,18 @@ calibrated against the labels, so a score reads as a probability, and the
 neighbours behind it are returned as evidence.
 
 Abuse is often a known stem with an invented ending, so a term is either a word
-or the beginning of a longer word. Only terms whose presence depends on the
-label enter the vectors. They keep the vectors short and the index small.
+or the beginning of a longer word. Terms whose presence depends on the label, in
+either direction, make up the vectors. Texts without such a term are compared on
+all their words, with the examples that have none either.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,8 +30,8 @@ from clickfold.session import cut_lineage
 WORD = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6, 7)
 BLOCK = 64
-#: Terms in the vectors, and labelled rows that an index is fitted on.
-MAX_TERMS, MAX_EXAMPLES = 512, 20_000
+#: Labelled rows that an index is fitted on.
+MAX_EXAMPLES = 20_000
 
 
 def term_counts(text: str | None, heads: set[str] | None = None) -> Counter:
@@ -43,6 +46,67 @@ def term_counts(text: str | None, heads: set[str] | None = None) -> Counter:
     return counts
 
 
+def word_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of a text's distinct words, and how often each occurs."""
+    words = WORD.findall(text.lower()) if text else []
+    counts = Counter(words)
+    digests = b"".join(hashlib.blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in counts)
+    hashes = np.frombuffer(digests, dtype=np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.array(list(counts.values()), dtype=np.int32)[order]
+
+
+class WordIndex:
+    """Examples by all their words, for texts without telling terms. Words in more than a
+    twentieth of the examples are columns of a dense matrix, the others have posting lists."""
+
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int):
+        self.ids = np.array([i for i, *_ in examples], dtype=np.int64)
+        self.labels = np.array([y for _, y, *_ in examples], dtype=float)
+        texts = [(w, n) for *_, w, n in examples]
+        words = np.concatenate([w for w, _ in texts])
+        order = np.argsort(words, kind="stable")
+        self.words, starts = np.unique(words[order], return_index=True)
+        self.starts = np.append(starts, len(words))
+        self.idf = np.log(1 + len(texts) / np.diff(self.starts))
+        self.where = np.repeat(np.arange(len(texts), dtype=np.int32), [len(w) for w, _ in texts])[order]
+        self.weights = np.concatenate([self.vector(*x)[1] for x in texts]).astype(np.float32)[order]
+        common = np.flatnonzero(np.diff(self.starts) > len(texts) / 20)
+        self.column = np.full(len(self.words), -1)
+        self.column[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(texts)), dtype=np.float32)
+        for row, t in enumerate(common):
+            part = slice(self.starts[t], self.starts[t + 1])
+            self.dense[row, self.where[part]] = self.weights[part]
+        near = [[x for x in found if x[1] != at][:k] for at, found in enumerate(self.nearest(texts, k + 1))]
+        self.slope, self.shift = fit_logistic(logit(np.array([vote(self, x) for x in near])), self.labels)
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and unit TF-IDF weights of the words that the index knows."""
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        weights = (1 + np.log(counts[known])) * self.idf[at[known]]
+        return at[known], weights / max(math.sqrt(weights @ weights), 1e-12)
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
+        """For every text the ``k`` examples of highest cosine, as (cosine, position)."""
+        for first in range(0, len(texts), BLOCK):
+            vectors = [self.vector(*x) for x in texts[first:first + BLOCK]]
+            left = np.zeros((len(vectors), len(self.dense)), dtype=np.float32)
+            for row, (t, w) in enumerate(vectors):
+                left[row, self.column[t][self.column[t] >= 0]] = w[self.column[t] >= 0]
+            for scores, (t, w) in zip(left @ self.dense, vectors):
+                t, w = t[self.column[t] < 0], w[self.column[t] < 0]
+                sizes = self.starts[t + 1] - self.starts[t]
+                at = np.arange(sizes.sum()) + np.repeat(self.starts[t] - np.cumsum(sizes) + sizes, sizes)
+                scores = scores + np.bincount(self.where[at], self.weights[at] * np.repeat(w, sizes), len(self.ids))
+                scores = scores.round(6)
+                least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+                best = np.flatnonzero((scores >= least) & (scores > 0))
+                best = best[np.argsort(-scores[best], kind="stable")][:k]
+                yield list(zip(scores[best].tolist(), best.tolist()))
+
+
 @dataclass
 class ExampleIndex:
     """An inverted index over labelled examples with the largest weight of each
@@ -57,6 +121,7 @@ class ExampleIndex:
     slope: float = 1.0
     shift: float = 0.0
     heads: set[str] = field(default_factory=set)
+    others: WordIndex | None = None
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
         """The unit TF-IDF vector of a text over the index's terms."""
@@ -87,17 +152,30 @@ class ExampleIndex:
             best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
         return best
 
-    def vote(self, near: list[tuple[float, int]]) -> float:
-        """The distance-weighted share of toxic neighbours, with one neutral vote."""
-        weights = np.array([1 / (1.05 - min(s, 1.0)) for s, _ in near])
-        labels = np.array([self.labels[i] for _, i in near])
-        return float((weights @ labels + 0.5) / (weights.sum() + 1))
 
-    def score(self, near: list[tuple[float, int]]) -> float:
-        """The calibrated score; without neighbours, the rate among examples without terms."""
-        if not near:
-            return self.silent_rate
-        return float(1 / (1 + np.exp(-(self.slope * logit(self.vote(near)) + self.shift))))
+Verdict = tuple[float, list[int], list[float]]
+
+
+def judge(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> Verdict:
+    """The calibrated score by these neighbours, their ids and their cosines."""
+    score = 1 / (1 + np.exp(-(index.slope * logit(vote(index, near)) + index.shift)))
+    return float(score), [int(index.ids[i]) for _, i in near], [s for s, _ in near]
+
+
+def judge_by_words(index: ExampleIndex, texts: list[str | None], k: int) -> list[Verdict]:
+    """Verdicts on texts without telling terms. One that shares no word with any
+    example gets the rate among the examples without telling terms."""
+    if index.others is None:
+        return [(index.silent_rate, [], [])] * len(texts)
+    found = index.others.nearest([word_counts(t) for t in texts], k)
+    return [judge(index.others, near) if near else (index.silent_rate, [], []) for near in found]
+
+
+def vote(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> float:
+    """The distance-weighted share of toxic neighbours, with one neutral vote."""
+    weights = np.array([1 / (1.05 - min(s, 1.0)) for s, _ in near])
+    labels = np.array([index.labels[i] for _, i in near])
+    return float((weights @ labels + 0.5) / (weights.sum() + 1))
 
 
 def logit(p):
@@ -147,7 +225,7 @@ def build_index(examples: list[tuple[int, int, dict[str, int]]], idf: dict[str,
     votes = []
     for at, (vector, *_) in enumerate(rows):
         others = [x for x in index.nearest(vector, k + 1) if x[1] != at][:k]
-        votes.append(index.vote(others) if others else 0.5)
+        votes.append(vote(index, others))
     if votes:
         index.slope, index.shift = fit_logistic(logit(np.array(votes)), index.labels)
     return index
@@ -190,46 +268,51 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
     gain = 2 * (part(F.col("toxic"), df * share) + part(F.col("clean"), df * (1 - share)))
     # With this bar, about one term of each length passes by chance.
     bar = 2 * math.log(max(sums.count() / (len(STEM_LENGTHS) + 1), 3))
-    picked = (sums.where(F.col("term") != "").withColumn("gain", gain)
-              .where((F.col("gain") > bar) & (F.col("toxic") > 2 * share * df))
-              .orderBy(F.desc("gain"), "term").limit(MAX_TERMS).collect())
+    picked = sums.where((F.col("term") != "") & (gain > bar)).collect()
     idf = {r.term: math.log(1 + (total.toxic + total.clean) / (r.toxic + r.clean)) for r in picked}
     heads = {t[:4] for t in idf}
 
     def keep_terms(parts):
         for part in parts:
             found = [{t: n for t, n in term_counts(text, heads).items() if t in idf} for text in part["text"]]
+            words = [(b"", b"") if x else tuple(a.tobytes() for a in word_counts(text)) for x, text in zip(found, part["text"])]
             yield pd.DataFrame({"doc_id": part["doc_id"], "toxic": part["toxic"],
-                                "terms": [list(x) for x in found], "counts": [list(x.values()) for x in found]})
-
-    rows = texts.mapInPandas(keep_terms, "doc_id long, toxic int, terms array<string>, counts array<int>").collect()
-    return build_index(sorted(((r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows),
-                              key=lambda x: x[0]), idf, k)
+                                "terms": [list(x) for x in found], "counts": [list(x.values()) for x in found],
+                                "words": [w for w, _ in words], "times": [n for _, n in words]})
+
+    rows = texts.mapInPandas(keep_terms, "doc_id long, toxic int, terms array<string>, counts array<int>, words binary, times binary").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.words))
+    index = build_index([(r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows], idf, k)
+    silent = [(r.doc_id, int(bool(r.toxic)), np.frombuffer(r.words, np.uint64), np.frombuffer(r.times, np.int32)) for r in rows if r.words]
+    index.others = WordIndex(silent, k) if silent else None
+    return index
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, k: int = 15) -> DataFrame:
     """Score every whole text: doc_id, score (0 to 1), predicted (1 from 0.5 on),
     and the evidence: ids of the nearest examples and their cosines.
 
-    Null and empty texts, and texts without a telling term, get the toxic rate
-    of examples without such terms. Repeated rows are scored alike. Other
-    columns of ``documents`` are not read.
+    Texts without a telling term are compared on all their words. Null and empty
+    texts get the toxic rate of examples without telling terms. Repeated rows are
+    scored alike. Other columns of ``documents`` are not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(parts):
         index, known = shared.value, {}
         for part in parts:
-            out = []
+            if len(known) > 50_000:
+                known.clear()
+            keys, silent = [], {}
             for text in part["text"]:
                 counts = {t: n for t, n in term_counts(text, index.heads).items() if t in index.idf}
-                key = tuple(sorted(counts.items()))
-                if key not in known:
-                    if len(known) > 50_000:
-                        known.clear()
-                    near = index.nearest(index.vector(counts), k)
-                    known[key] = (index.score(near), [int(index.ids[i]) for _, i in near], [s for s, _ in near])
-                out.append(known[key])
+                keys.append(tuple(sorted(counts.items())) or text)
+                if counts and keys[-1] not in known:
+                    known[keys[-1]] = judge(index, index.nearest(index.vector(counts), k))
+                elif not counts:
+                    silent[text] = None
+            silent = dict(zip(silent, judge_by_words(index, list(silent), k)))
+            out = [known[key] if isinstance(key, tuple) else silent[key] for key in keys]
             scores = [x[0] for x in out]
             yield pd.DataFrame({"doc_id": part["doc_id"], "score": scores, "predicted": [int(s >= 0.5) for s in scores],
                                 "examples": [x[1] for x in out], "cosines": [x[2] for x in out]})
