@@ -74,9 +74,12 @@ def luhn_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def candidate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate that the keyed hash gives an entity at this attempt."""
-    code = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, attempt.cast("string")), 512)
+def candidate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
+    """The surrogate that the keyed hash gives an entity at this attempt.
+
+    Later attempts draw from more surrogates, so that any number of entities finds one.
+    """
+    code = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, F.lit(str(attempt))), 512)
     digits = F.translate(code, "abcdef", "246813")
     letters = F.translate(code, "0123456789abcdef", "bdfghjklmnprstvz")
     nth = lambda i, n: F.conv(F.substring(code, i, 4), 16, 10).cast("int") % n
@@ -91,23 +94,23 @@ def candidate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
         given = F.element_at(F.array(*map(F.lit, GIVEN[script, gender])), nth(1, 8) + 1)
         part = lambda i: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), nth(i, 16) + 1)
         ending = {("cyrillic", "f"): "нова", ("cyrillic", "m"): "нов"}.get((script, gender), "n")
-        family = F.concat(F.initcap(F.concat(*[part(i) for i in (5, 9, 13, 17)])), F.lit(ending))
+        family = F.concat(F.initcap(F.concat(*[part(i) for i in range(5, min(21 + 4 * (attempt // 2), 126), 4)])), F.lit(ending))
         return F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.when(entity.rlike(r"^\S+ \S+ \S+$"), F.concat(given, F.lit(" "))).otherwise(""), family)
 
     female, cyrillic = entity.rlike(f"^{FEMALE}"), entity.rlike(r"\p{IsCyrillic}")
     card = F.concat(F.left(entity, F.lit(1)), F.substring(digits, 1, 14))
     local = F.concat(F.element_at(F.array(*map(F.lit, "2345")), nth(1, 4) + 1), F.substring(digits, 5, 2))
     return (
-        F.when(kind == "email", F.concat(alike(F.substring_index(entity, "@", 1)), F.lit("@mail"), nth(125, 10).cast("string"), F.lit(".example.org")))
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[nth(i, 256).cast("string") for i in (1, 5, 9)]))
+        F.when(kind == "email", F.concat(alike(F.substring_index(entity, "@", 1)), F.lit("@mail"), nth(125, 10).cast("string"), F.substring(digits, 100, min(attempt, 20)), F.lit(".example.org")))
+        .when(kind == "ip", F.concat_ws(".", F.lit("10") if attempt < 4 else (240 + nth(13, 16)).cast("string"), *[nth(i, 256).cast("string") for i in (1, 5, 9)]))
         .when(kind == "card", F.concat(card, luhn_digit(card)))
         # The country code and a fictional exchange stay; the area and the line change.
-        .when((kind == "phone") & entity.rlike(r"^1?\d{3}555\d{4}$"), F.concat(F.regexp_extract(entity, r"^(1?)\d{10}$", 1), local, F.lit("555"), F.substring(digits, 9, 4)))
+        .when((kind == "phone") & F.lit(attempt < 4) & entity.rlike(r"^1?\d{3}555\d{4}$"), F.concat(F.regexp_extract(entity, r"^(1?)\d{10}$", 1), local, F.lit("555"), F.substring(digits, 9, 4)))
         .when(kind == "phone", F.concat(F.left(entity, F.lit(2)), alike(F.substring(entity, 3, 40))))
         .when(kind == "iban", F.concat(F.left(entity, F.lit(2)), alike(F.substring(entity, 3, 40))))
         .when(kind == "key", F.concat(F.lit("AKIA"), alike(F.substring(entity, 5, 16))))
         .when(kind == "secret", alike(entity, True))
-        .when(kind == "ssn", F.concat(F.lit("9"), F.substring(digits, 1, 8)))
+        .when(kind == "ssn", F.concat(F.lit("9"), F.substring(digits, 1, 8)) if attempt < 4 else F.substring(digits, 1, 9))
         .when(female & cyrillic, person("cyrillic", "f")).when(cyrillic, person("cyrillic", "m"))
         .when(female, person("latin", "f")).otherwise(person("latin", "m"))
     )
@@ -122,7 +125,7 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
     real = cut_lineage(entities.select("kind", "entity").distinct())
     settled, pending, attempt = None, real, 0
     while True:
-        drawn = pending.withColumn("surrogate", candidate(F.col("kind"), F.col("entity"), key, F.lit(attempt)))
+        drawn = pending.withColumn("surrogate", candidate(F.col("kind"), F.col("entity"), key, attempt))
         taken = real.select("kind", F.col("entity").alias("surrogate"))
         if settled is not None:
             taken = taken.unionByName(settled.select("kind", "surrogate"))
