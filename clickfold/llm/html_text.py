@@ -40,10 +40,10 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "bann
 
 
 class Element:
-    __slots__ = ("tag", "marked", "parts", "digest")
+    __slots__ = ("tag", "marked", "named", "parts", "digest")
 
-    def __init__(self, tag: str, marked: bool = False):
-        self.tag, self.marked, self.parts, self.digest = tag, marked, [], b""
+    def __init__(self, tag: str, marked: bool = False, named: bool = False):
+        self.tag, self.marked, self.named, self.parts, self.digest = tag, marked, named, [], b""
 
 
 class TreeBuilder(HTMLParser):
@@ -66,7 +66,8 @@ class TreeBuilder(HTMLParser):
             for name in ("dt", "dd"):
                 self.end(name, {"dl"})
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        element = Element(tag, bool(names) and not MARKS.isdisjoint(re.split(r"[\s_-]+", names)))
+        whole = " ".join(v for k, v in attrs if v and k in ("class", "role")).lower().split()
+        element = Element(tag, bool(names) and not MARKS.isdisjoint(re.split(r"[\s_-]+", names)), not MARKS.isdisjoint(whole))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -108,8 +109,15 @@ def parse(html: str | None) -> Element:
     return builder.root
 
 
-def is_noise(element: Element) -> bool:
-    return element.tag in NOT_TEXT or element.marked and element.tag not in ("html", "body", "article", "main")
+def is_noise(element: Element, inside: bool = False) -> bool:
+    """Whether tag or names say that this is no article text. Inside an article, ids and
+    parts of names tell what the text is about, so only a whole class or role counts,
+    and headings always stay."""
+    if element.tag in NOT_TEXT:
+        return True
+    if inside:
+        return element.named and element.tag not in ("article", "main", "h1", "h2", "h3", "h4", "h5", "h6")
+    return element.marked and element.tag not in ("html", "body", "article", "main")
 
 
 def article_of(root: Element) -> list[Element]:
@@ -135,7 +143,7 @@ def candidates(root: Element) -> set[int]:
     found, left = set(), [(x, x.tag != "html") for x in article_of(root)]
     while left:
         element, inside = left.pop()
-        if is_noise(element):
+        if is_noise(element, inside):
             continue
         if element.tag not in ("html", "body", "article", "main") and not (inside and element.tag in PROSE):
             found.add(int.from_bytes(element.digest, "big", signed=True))
@@ -156,7 +164,7 @@ def text_of(root: Element, template: set[int]) -> str:
                 continue
             prose = inside and x.tag in PROSE or x.tag in ("html", "body", "article", "main")
             gap = [] if x.tag in INLINE else [" "]
-            if is_noise(x) or not prose and int.from_bytes(x.digest, "big", signed=True) in template:
+            if is_noise(x, inside) or not prose and int.from_bytes(x.digest, "big", signed=True) in template:
                 left += gap
                 continue
             left += gap + x.parts[::-1] + gap

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from clickfold.llm.html_text import extract_text, site_templates
+from clickfold.llm.html_text import extract_text, parse, site_templates, text_of
 from clickfold.llm.sharding import cut_into_shards, document_order, hilbert_index, text_bytes
 from clickfold.llm.url_filters import RULES, judge_urls, rule_table
 from clickfold.llm.vector_search import top_k_inner_product
@@ -77,3 +77,9 @@ def test_longest_url_rule_decides(spark):
     table = spark.createDataFrame([(u,) for u in urls], "url string")
     got = {r.url: (r.rule, r.verdict) for r in judge_urls(table, rule_table(spark, RULES)).collect()}
     assert got == {urls[0]: ("example.net/en/", "allow"), urls[1]: ("net/", "block"), urls[2]: ("example.com/de/", "block"), urls[3]: ("org/fr/", "allow")}
+
+
+def test_names_inside_an_article_do_not_delete_its_text():
+    page = ("<div id='site-header'>Site</div><article><div class='article-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2>"
+            "<section id='search-methods'>Methods</section><div class='box share'>Share this</div></article>")
+    assert text_of(parse(page), set()) == "Title Related work Methods"
