@@ -31,7 +31,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 # Texts without any of these hold no personal data; they are cheap to look for.
-CLUE = rf"@|\d{{3}}|\d\.\d{{1,3}}\.|[\da-f]{{16}}|AKIA|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+CLUE = rf"@|\d{{3}}|\+\d|[A-Z]{{2}}\d\d|\d\.\d{{1,3}}\.|[\da-f]{{16}}|AKIA|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
 #: Given names and syllables of family names that replace a person's, by script.
 GIVEN = {
     ("latin", "f"): ["Alma", "Carla", "Edith", "Greta", "Ines", "Laura", "Nora", "Vera"],
