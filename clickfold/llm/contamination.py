@@ -3,7 +3,8 @@
 Items go into a BM25 inverted index with the largest impact of each term in
 each block of items. Every passage of every document is a query that retrieves
 all items above a threshold; bounds from the block maxima skip the rest. A
-match counts once both the question and the answer of the item are found.
+match counts once both the question and the answer of the item are found, or
+almost all of its text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 #: Words in a shingle, items in a block, and bytes of item text in one index.
 SHINGLE, BLOCK_ITEMS, INDEX_BYTES = 5, 8, 32_000_000
+#: The share of an item's shingles from which its text counts as found whole.
+WHOLE = 0.8
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,12 +42,25 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def answer_near_question(words: list[str], question: list[str], answer: list[str], weight: dict[str, float]) -> float:
+    """The weighted share of the answer's words that follow a passage of the question
+    where the item has its answer. One changed word breaks every shingle of a short
+    answer, but not this share."""
+    place = {tuple(question[i:i + SHINGLE]): i for i in range(max(1, len(question) - SHINGLE + 1))}
+    size, wanted = min(SHINGLE, len(question)), set(answer)
+    starts = {at + len(question) - place[s] for at in range(len(words) - size + 1) if (s := tuple(words[at:at + size])) in place}
+    found = (wanted.intersection(words[max(at - 2, 0):at + len(answer) + 2]) for at in starts)
+    return max((sum(weight[w] for w in x) for x in found), default=0.0) / sum(weight[w] for w in wanted)
+
+
 @dataclass
 class ItemIndex:
     """BM25 impacts of items, each as a share of the score the item gives itself."""
 
     ids: list[int]
-    parts: list[tuple[set, set]]
+    parts: list[tuple[set, set, set]]
+    wording: list[tuple[list[str], list[str]]]
+    idf: np.ndarray
     terms: dict[str, int]
     starts: np.ndarray
     items: np.ndarray
@@ -92,8 +108,9 @@ def build_items(rows: list[tuple[int, str]]) -> ItemIndex:
     block_most = np.zeros(len(found))
     if len(found):
         block_most[first] = np.maximum.reduceat(impact, first)
-    parts = [tuple(map(shingles, question_and_answer(t))) for _, t in rows]
-    return ItemIndex([i for i, _ in rows], parts, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, impact, most, block_most,
+    wording = [question_and_answer(t) for _, t in rows]
+    parts = [(shingles(q), shingles(a), shingles(text)) for (q, a), text in zip(wording, texts)]
+    return ItemIndex([i for i, _ in rows], parts, wording, idf, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, impact, most, block_most,
                      max(map(len, texts), default=1))
 
 
@@ -120,8 +137,11 @@ def match_document(text: str | None, index: ItemIndex, threshold: float, overlap
         return []
     own, out = {tuple(words[i:i + n]) for n in {len(s) for i in best for part in index.parts[i] for s in part} for i in range(len(words) - n + 1)}, []
     for item, score in sorted(best.items()):
-        question, answer = (len(part & own) / len(part) for part in index.parts[item])
-        if question >= overlap and answer >= overlap:
+        question, answer, whole = (len(part & own) / len(part) for part in index.parts[item])
+        asked, answered = index.wording[item]
+        if question >= overlap > answer and len(answered) < 2 * SHINGLE:
+            answer = answer_near_question(words, asked, answered, {w: index.idf[index.terms[w]] for w in answered})
+        if question >= overlap and answer >= overlap or whole >= WHOLE:
             out.append((index.ids[item], min(score, 1.0), question, answer))
     return out
 
@@ -131,7 +151,8 @@ def find_contaminated(documents: DataFrame, items: DataFrame, threshold: float =
 
     ``threshold`` is the least BM25 score, as a share of the item's score for
     itself. ``overlap`` is the least share of 5-word shingles found of both
-    question and answer. Null and empty texts match nothing. Repeated items and
+    question and answer; for short answers, of the words that follow the question.
+    An item found almost whole counts without its answer. Null and empty texts match nothing. Repeated items and
     documents are reported once for each row. Large benchmarks are split over
     several indices of bounded size, each compared with all documents.
     """
