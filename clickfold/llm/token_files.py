@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from clickfold.session import new_work_dir
 #: Tokens in a block and in a file, from which the next one starts, and coders that take turns in a full block.
 BLOCK_TOKENS, FILE_TOKENS, CODERS = 1 << 18, 1 << 23, 1024
 #: Bytes of text tokenized at once, and different words whose ids a task keeps.
-TEXT_BYTES, KEPT_WORDS = 4_000_000, 1_000_000
+TEXT_BYTES, KEPT_WORDS = 8_000_000, 1_000_000
 
 DIRECTORY = "part long, place long, file string, table long, start long, length long, n_tokens long"
 
@@ -41,47 +42,68 @@ LOW = np.uint64(32)
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-class WordEncoder:
-    """Ids of whole texts, each followed by an end id, for tokenizers that drop white space.
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions from each start on, as many as its size."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
-    Such a tokenizer gives every word the same ids wherever it stands, so each
-    different word is encoded once. Null texts have only the end id.
-    """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        with open(tokenizer_file, encoding="utf-8") as file:
-            self.definition, self.end_id, self.tokenizer = file.read(), end_id, None
+class KnownWords:
+    """The ids of words that a tokenizer has met. They are kept until there are ``KEPT_WORDS``."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for every core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.array([], dtype=np.uint32), np.array([], dtype=np.int64)
-
-    def learn(self, words: list[str]) -> None:
-        if self.tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for every core
-            from tokenizers import Tokenizer
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.array([], dtype=np.uint32), np.array([0])
 
-            self.tokenizer = Tokenizer.from_str(self.definition)
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words, one after the other, and the number of ids of each."""
+        if len(self.places) > KEPT_WORDS:
+            self.forget()
+        place = np.array([self.places.get(w, -1) for w in words], dtype=np.int64)
+        unknown = np.flatnonzero(place < 0)
+        new = [words[i] for i in unknown]
+        place[unknown] = np.arange(len(self.places), len(self.places) + len(new))
+        self.places.update(zip(new, place[unknown].tolist()))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
-        self.sizes = np.concatenate([self.sizes, np.array([len(x) for x in found], dtype=np.int64)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        sizes = self.ends[place + 1] - self.ends[place]
+        return self.ids[spans(self.ends[place], sizes)], sizes
+
+
+@lru_cache(maxsize=1)
+def known_words(definition: str) -> KnownWords:
+    """Shared by the tasks that a Python worker runs one after the other."""
+    return KnownWords(definition)
+
+
+class WordEncoder:
+    """Ids of whole texts, each followed by an end id, for tokenizers that drop white space and part words from sentence marks.
+
+    Such a tokenizer gives a word the same ids wherever it stands, so each
+    different word is encoded once. Null texts have only the end id.
+    """
+
+    def __init__(self, tokenizer_file: str, end_id: int):
+        with open(tokenizer_file, encoding="utf-8") as file:
+            self.definition, self.end_id = file.read(), end_id
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([\pL\pN])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(apart)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > KEPT_WORDS:
-            self.forget()
-        self.learn([w for w in words if w not in self.known])
-        word = np.array([self.known[w] for w in words], dtype=np.int64)[coded.indices.to_numpy()]
-        sizes = self.sizes[word]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        starts = np.cumsum(self.sizes) - self.sizes
-        ids = self.ids[np.repeat(starts[word] - before[:-1], sizes) + np.arange(before[-1])]
-        ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
+        ids, sizes = known_words(self.definition).ids_of(coded.dictionary.to_pylist())
+        word = coded.indices.to_numpy()
+        starts, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids[spans(starts, sizes)], ends, self.end_id), np.diff(ends, prepend=0) + 1
 
 
 def frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -149,14 +171,16 @@ def pack_documents(documents: list[tuple[np.ndarray, ...]], block_tokens: int) -
     number of tokens, tokens).
     """
     names, named, sizes, tokens = (np.concatenate(x) for x in zip(*documents))
-    kinds, symbols, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    frequency, bits = frequencies(counts)
+    counts = np.bincount(tokens)
+    kinds = np.flatnonzero(counts)
+    symbol_of = np.cumsum(counts > 0) - 1
+    frequency, bits = frequencies(counts[kinds])
     yield pack(kinds.astype("<u4"), frequency.astype("<u8")), 0
     ends, first = np.cumsum(sizes), 0
     while first < len(sizes):
         start = ends[first] - sizes[first]
         last = min(int(np.searchsorted(ends, start + block_tokens)), len(sizes) - 1) + 1
-        states, words = encode(symbols[start:ends[last - 1]], frequency, bits)
+        states, words = encode(symbol_of[tokens[start:ends[last - 1]]], frequency, bits)
         part = slice(first, last)
         yield pack(names[part].astype("<i8"), named[part].astype("u1"), sizes[part].astype("<u8"), states.astype("<u8"),
                    words.astype("<u4")), int(ends[last - 1] - start)
