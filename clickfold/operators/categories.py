@@ -132,32 +132,33 @@ def spelling_variants(clicks: DataFrame, dims=DIMENSIONS) -> DataFrame:
     return spellings.select("dim", F.col("value").alias("spelling"), "name", "clicks")
 
 
-def link_counts_one_pass(clicks: DataFrame, dims=DIMENSIONS) -> tuple[DataFrame, DataFrame]:
+def link_counts_one_pass(clicks: DataFrame, dims=DIMENSIONS, by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Day counts and per-spelling counts of distinct clicks in one aggregate.
 
     Each click becomes one day row and one row per dimension with a value;
     a single partially aggregated shuffle counts them all, and the result is
     materialised. Returns ``(daily, per_link)`` as :func:`daily_counts` and
     :func:`link_spellings` would, reading the clicks once instead of twice.
+    ``by`` names date columns that the day counts are split by as well.
     """
     from clickfold.schema import DAY
 
-    entries = [F.struct(F.lit("day").alias("dim"), F.to_date("date").alias("day"),
-                        F.lit(None).cast("string").alias("value"))]
-    entries += [F.struct(F.lit(d).alias("dim"), F.lit(None).cast("date").alias("day"),
-                         category_value(d).alias("value")) for d in dims]
+    none = lambda kind: F.lit(None).cast(kind)
+    entries = [F.struct(F.lit("day").alias("dim"), F.to_date("date").alias("day"), none("string").alias("value"), *by)]
+    entries += [F.struct(F.lit(d).alias("dim"), none("date").alias("day"), category_value(d).alias("value"),
+                         *[none("date").alias(c) for c in by]) for d in dims]
     rows = clicks.select("id", "urlid", "urluserid", F.inline(F.array(*entries))).where(
         (F.col("dim") == "day") | F.col("value").isNotNull()
     )
     both = cut_lineage(
-        rows.groupBy("dim", "urlid", "day", "value").agg(
+        rows.groupBy("dim", "urlid", "day", "value", *by).agg(
             F.count(F.lit(1)).alias("clicks"),
             F.min_by("urluserid", "id").alias("userid"),
             F.min("id").alias("first_id"),
         )
     )
     daily = both.where(F.col("dim") == "day").select(
-        "urlid", F.col("day").alias("date"), "clicks", "userid", "first_id", F.lit(DAY).alias("type")
+        "urlid", F.col("day").alias("date"), "clicks", "userid", "first_id", F.lit(DAY).alias("type"), *by
     )
     per_link = both.where(F.col("dim") != "day").select(
         "dim", "urlid", "value", "clicks", "userid", "first_id"

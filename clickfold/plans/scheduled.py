@@ -7,6 +7,10 @@ the dictionaries and the run ledger) from one folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +28,13 @@ from clickfold.operators.dictionaries import decode_counts, encode_counts, exten
 from clickfold.operators.merge import merge_category_counters, merge_time_counters
 from clickfold.operators.retention import append_ledger, purge_through, trim_ledger
 from clickfold.operators.rollups import time_deltas
-from clickfold.plans.clock import run_clock
-from clickfold.plans.pipelines import backfill, empty_state, fold_batch, incremental_run
+from clickfold.plans.clock import clock_time, run_clock
+from clickfold.plans.pipelines import RunResult, backfill, empty_state, fold_batch, incremental_run
 from clickfold.plans.sqlparts import BATCH, BOUNDS, ENCODED, EXTENDED_DICTIONARY, category_rows
 from clickfold.schema import CATEGORY_COLUMNS, CLICK_COLUMNS, CLICK_SCHEMA, LEDGER_COLUMNS, TIME_COLUMNS
 from clickfold.session import cut_lineage, new_work_dir, rows_frame
 from clickfold.sources.clicks import distinct_clicks
-from clickfold.sources.store import RollupState, RollupStore, read_rollup_tables, write_rollup_tables
+from clickfold.sources.store import RollupState, RollupStore, VersionedStore, write_rollup_tables
 from clickfold.sources.tables import (
     read_category_counters,
     read_clicks,
@@ -92,8 +96,9 @@ def backlog_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("id") <= ck, 1)).alias("counted_unpurged"),
         F.max("id").alias("_max"),
     )
-    last_run = ledger.agg(F.max("date").alias("last_run")).first()["last_run"]
     runs = F.when(F.col("pending") > 0, F.ceil((F.col("_max") - ck) / F.lit(DEFAULT_SPAN))).otherwise(0)
+    # Fetched as text, since no time zone may touch it.
+    last_run = ledger.agg(F.max("date").cast("string")).first()[0]
     return agg.select(
         ck.alias("checkpoint"), F.col("pending").cast("long"), "oldest_pending",
         runs.cast("long").alias("runs_needed"), F.col("counted_unpurged").cast("long"),
@@ -197,44 +202,58 @@ MERGE_YEARLY_SQL = _time_merge_sql(3, "date_trunc('year', date)", "true")
 
 # ---------------------------------------------------------------- the scheduled run
 
-def commit_run(store: RollupStore, result, archive_root: str | None) -> int:
-    """Archive the purged rows, then commit counters, dictionaries and ledger together.
+def next_run(store: RollupStore, tables_dir: str, clicks: DataFrame, as_of, span: int = DEFAULT_SPAN) -> RunResult:
+    """The run that follows the newest commit of ``store``, not committed yet.
 
-    The weekly archive is appended before the commit, so a failed run leaves
-    at most an extra archive copy and never a purge without a copy. The purge
-    itself is recorded with the commit (``purged_through``); readers of the log
-    apply it as an id filter, which reaches the Parquet scan. The mark never
-    falls, and ids at or below it are not archived again.
+    It takes counters, checkpoint and purge mark from the store. The first run
+    of an empty store starts from the tables in ``tables_dir``.
     """
     last = store.latest()
-    purged = None if last is None else last["purged_through"]
-    marks = [x for x in (purged, result.bounds.purge_end) if x is not None]
-    if archive_root is not None and result.bounds.purge_end is not None:
-        purge_through(result.archived, purged).write.mode("append").partitionBy("run_week").parquet(archive_root)
+    if last is None:
+        return incremental_run(load_state(store.spark, tables_dir), clicks, as_of, span)
+    return incremental_run(store.read(), purge_through(clicks, last["purged_through"]), as_of, span,
+                           applied_through=last["applied_through"])
+
+
+def commit_run(store: RollupStore, result: RunResult, archive_root: str | None, permanent: bool = False) -> int:
+    """Archive the purged rows, then commit counters, dictionaries, ledger and archive together.
+
+    Purged rows are copied to a folder of their own before the commit, and the
+    commit record names it. A run that fails before its record and is repeated
+    therefore leaves no second copy in the archive, and never a purge without
+    one. The record also holds the run's week: the first run of a new week
+    empties the outdated slot (see :meth:`RollupStore.archived`), except for
+    ``permanent`` copies, which can always be read. The purge is recorded with
+    the commit (``purged_through``); readers of the log apply it as an id
+    filter, which reaches the Parquet scan. The mark never falls, and ids at or
+    below it are not archived again.
+    """
+    last, b, archive = store.latest(), result.bounds, None
+    purged, expired = (None, None) if last is None else (last["purged_through"], last["expired_at"])
+    marks = [x for x in (purged, b.purge_end) if x is not None]
+    if archive_root is not None and b.purge_end is not None:
+        archive = f"{archive_root}/ids={b.min_id}-{b.purge_end}-{uuid.uuid4().hex[:8]}"
+        purge_through(result.archived, purged).write.parquet(archive)
+    now = clock_time(result.as_of)
     return store.commit(
-        result.state,
-        applied_through=result.bounds.batch_end,
-        purged_through=max(marks, default=None),
+        result.state, applied_through=b.batch_end, purged_through=max(marks, default=None),
+        expired_at=str(now if expired is None else max(now, clock_time(expired))),
+        archive=archive, run_week=(now.date() - dt.date(1970, 1, 1)).days // 7, permanent=permanent,
     )
 
 
-def incremental_rollup_run(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+def incremental_rollup_run(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None,
+                           permanent_archive: bool = False) -> DataFrame:
     """One scheduled run over the stored tables; returns the committed time counters.
 
     With a ``state_dir``, a run continues from the state, checkpoint and purge
     mark that the run before it committed there. Without one it starts from
     the stored tables and commits to a fresh folder.
     """
-    as_of = run_clock(spark, as_of)
     work = state_dir or new_work_dir(spark, "scheduled-run")
     store = RollupStore(spark, f"{work}/state")
-    last, clicks = store.latest(), read_clicks(spark, tables_dir)
-    if last is None:
-        result = incremental_run(load_state(spark, tables_dir), clicks, as_of)
-    else:
-        result = incremental_run(store.read(), purge_through(clicks, last["purged_through"]), as_of,
-                                 applied_through=last["applied_through"])
-    commit_run(store, result, f"{work}/weekly_archive")
+    result = next_run(store, tables_dir, read_clicks(spark, tables_dir), run_clock(spark, as_of))
+    commit_run(store, result, f"{work}/archive", permanent_archive)
     return store.read().time_counters
 
 
@@ -265,17 +284,8 @@ def drain_backlog(spark: SparkSession, tables_dir: str, as_of=None, span: int =
     as_of = run_clock(spark, as_of)
     clicks = read_clicks(spark, tables_dir)
     store = RollupStore(spark, f"{state_dir or new_work_dir(spark, 'drain')}/state")
-    if store.latest() is None:
-        store.commit(load_state(spark, tables_dir))
     runs = []
-    while True:
-        last = store.latest()
-        state = store.read()
-        log = purge_through(clicks, last["purged_through"])
-        result = incremental_run(state, log, as_of, span=span,
-                                 applied_through=last["applied_through"])
-        if not result.bounds.pending:
-            break
+    while (result := next_run(store, tables_dir, clicks, as_of, span)).bounds.pending:
         commit_run(store, result, None)
         runs.append((len(runs) + 1, result.bounds.last_statid + 1, result.bounds.batch_end))
     schema = "run int, first_id long, last_id long"
@@ -311,38 +321,30 @@ def _diff_count(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def replay_safety_check(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def replay_safety_check(spark: SparkSession, tables_dir: str, as_of=None, span: int = DEFAULT_SPAN) -> DataFrame:
     """Replaying a committed batch, or failing before the commit, changes nothing.
 
     ``replay``: the ledger is reset to its prior checkpoint while the counters
-    stay committed, and the run is repeated. ``abort``: a run fails after
-    writing its tables but before its commit record.
+    stay committed, and the same batch is run again. ``abort``: the run after
+    it writes its tables but fails before its commit record.
     """
     as_of = run_clock(spark, as_of)
     clicks = read_clicks(spark, tables_dir)
     initial = load_state(spark, tables_dir)
     store = RollupStore(spark, f"{new_work_dir(spark, 'replay-check')}/state")
-    first = incremental_run(initial, clicks, as_of)
-    v1 = commit_run(store, first, None)
-    once = cut_lineage(store.read(v1).time_counters)
+    once = store.read(commit_run(store, incremental_run(initial, clicks, as_of, span), None))
     applied = store.latest()["applied_through"]
 
-    # Replay: committed counters, ledger as before the run.
-    committed = store.read(v1)
-    reset = RollupState(committed.time_counters, committed.category_counts,
-                        committed.dictionaries, initial.ledger)
-    again = incremental_run(reset, clicks, as_of, applied_through=applied)
-    v2 = commit_run(store, again, None)
-    replayed = store.read(v2).time_counters
+    reset = replace(store.read(), ledger=initial.ledger)
+    batch = clicks.where(F.col("id") <= F.lit(applied))
+    replayed = store.read(commit_run(store, incremental_run(reset, batch, as_of, span, applied_through=applied), None))
 
-    # Abort: tables of the next version are written, its commit record is not.
-    aborted = incremental_run(store.read(v2), clicks, as_of, applied_through=applied)
-    write_rollup_tables(aborted.state, store.new_version_path(v2 + 1))
-    after_abort = store.read().time_counters
+    aborted = incremental_run(store.read(), clicks, as_of, span, applied_through=applied)
+    write_rollup_tables(aborted.state, store.new_version_path(store.latest()["version"] + 1))
 
     rows = []
-    for check, df in (("replay", replayed), ("abort", after_abort)):
-        n = _diff_count(once, df, ["userid", "urlid", "type", "date"]).count()
+    for check, after in (("replay", replayed), ("abort", store.read())):
+        n = _diff_count(once.time_counters, after.time_counters, ["userid", "urlid", "type", "date"]).count()
         rows.append((check, n == 0, n))
     return rows_frame(spark, rows, "check string, passed boolean, differing_rows long")
 
@@ -525,51 +527,48 @@ SELECT d.id, i.run_week, CAST(i.run_week % 2 AS INTEGER) AS slot FROM d JOIN i O
 WHERE i.run_week >= floor((DATE '2026-01-01' - DATE '1970-01-01') / 7) - 1"""
 
 
-def rollback_from_archive(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Undo a run's purge: restore the purged rows from the weekly archive.
+def rollback_run(store: RollupStore, clicks: DataFrame) -> DataFrame:
+    """Undo the newest run of ``store`` and return the log as it was before it.
 
-    Runs the scheduled job (which archives and then purges), then rebuilds the
-    raw log as the surviving rows plus the archive copies of the run's week,
-    ready to be recounted. Returns the restored log; it holds exactly the rows
-    the log held before the run.
+    Counters, dictionaries, checkpoint and purge mark go back to those of the
+    version before, committed as a new version, so the next run counts the
+    undone clicks again. The log is what is left of ``clicks`` and the rows
+    that the run copied to the archive before purging them.
     """
-    as_of = run_clock(spark, as_of)
-    work = new_work_dir(spark, "rollback")
-    clicks = read_clicks(spark, tables_dir)
+    last = store.latest()
+    before = store.commit_of(last["version"] - 1)
+    rows = purge_through(clicks, last["purged_through"])
+    if last["archive"]:
+        rows = rows.unionByName(store.spark.read.schema(clicks.schema).parquet(last["archive"]))
+    store.record(last["version"] + 1, before["path"], undoes=last["version"], **{name: before[name] for name in (
+        "applied_through", "purged_through", "parts", "expired_at")})
+    return rows
+
+
+def rollback_from_archive(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Restore the log after a bad run: its rows from before the run, each as often as it was stored."""
+    work, clicks = new_work_dir(spark, "rollback"), read_clicks(spark, tables_dir)
     store = RollupStore(spark, f"{work}/state")
-    result = incremental_run(load_state(spark, tables_dir), clicks, as_of)
-    commit_run(store, result, f"{work}/weekly_archive")
-    purged = store.latest()["purged_through"]
-    survivors = purge_through(clicks, purged)
-    week = result.archived.select("run_week").first()
-    restored = survivors
-    if week is not None:
-        archived = (spark.read.parquet(f"{work}/weekly_archive")
-                    .where(F.col("run_week") == F.lit(week["run_week"]))
-                    .select(*CLICK_COLUMNS))
-        restored = survivors.unionByName(archived)
-    return restored
+    store.commit(load_state(spark, tables_dir))
+    commit_run(store, next_run(store, tables_dir, clicks, run_clock(spark, as_of)), f"{work}/archive")
+    return rollback_run(store, clicks)
 
 
 # ---------------------------------------------------------------- stored tables
 
-def rollup_state_write(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Write the backfilled state as stored tables; report what each holds read back."""
-    as_of = run_clock(spark, as_of)
-    state, _ = backfill(read_clicks(spark, tables_dir), as_of)
-    path = f"{new_work_dir(spark, 'state')}/tables"
-    write_rollup_tables(state, path)
-    back = read_rollup_tables(spark, path)
-    parts = [back.time_counters.select(F.lit("time_counters").alias("table_name"), "clicks")]
-    for dim in DIMENSIONS:
-        parts.append(back.category_counts.where(F.col("dim") == dim)
-                     .select(F.lit(f"{dim}_counts").alias("table_name"), "clicks"))
-        parts.append(back.dictionaries.where(F.col("dim") == dim)
-                     .select(F.lit(f"{dim}_names").alias("table_name"), F.lit(None).cast("long").alias("clicks")))
-    parts.append(back.ledger.select(F.lit("ledger").alias("table_name"), F.lit(None).cast("long").alias("clicks")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+def rollup_state_write(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Write the backfilled state as stored tables; report what each holds read back.
+
+    Writing to the same ``state_dir`` again commits a version with the same contents.
+    """
+    state, checkpoint = backfill(read_clicks(spark, tables_dir), run_clock(spark, as_of))
+    store = RollupStore(spark, f"{state_dir or new_work_dir(spark, 'state')}/state")
+    store.commit(state, applied_through=checkpoint)
+    back, no_clicks = store.read(), F.lit(None).cast("long").alias("clicks")
+    union = (back.time_counters.select(F.lit("time_counters").alias("table_name"), "clicks")
+             .unionByName(back.category_counts.select(F.concat("dim", F.lit("_counts")).alias("table_name"), "clicks"))
+             .unionByName(back.dictionaries.select(F.concat("dim", F.lit("_names")).alias("table_name"), no_clicks))
+             .unionByName(back.ledger.select(F.lit("ledger").alias("table_name"), no_clicks)))
     names = ["time_counters"] + [f"{d}_counts" for d in DIMENSIONS] + [f"{d}_names" for d in DIMENSIONS] + ["ledger"]
     tables = rows_frame(spark, [(n,) for n in names], "table_name string")
     agg = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"), F.sum("clicks").alias("clicks"))
@@ -604,8 +603,6 @@ def compact_table(df: DataFrame, path: str, key: list[str], rows_per_file: int =
 
 def table_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored time counters rewritten into few files ordered by link, type and date."""
-    from clickfold.sources.store import VersionedStore
-
     store = VersionedStore(spark, f"{new_work_dir(spark, 'compact')}/time_counters")
     path = store.new_version_path(1)
     compact_table(read_time_counters(spark, tables_dir), path, ["urlid", "type", "date"])

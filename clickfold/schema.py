@@ -64,19 +64,3 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
-
-# One stored table per dimension, as the per-link statistics pages read them.
-def category_table_schema(dim: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("userid", T.IntegerType(), False),
-            T.StructField("urlid", T.LongType(), False),
-            T.StructField(dim, T.IntegerType(), False),
-            T.StructField("clicks", T.LongType(), False),
-        ]
-    )
-
-
-NAME_TABLE_SCHEMA = T.StructType(
-    [T.StructField("id", T.IntegerType(), False), T.StructField("name", T.StringType(), True)]
-)

@@ -6,6 +6,11 @@ record exists; readers take the newest recorded version. Every attempt writes a
 folder of its own (the version number plus a random suffix), so a retried
 commit never writes over, or deletes, what an earlier attempt left. Within a
 version the ledger is written last. One writer at a time per store.
+
+Counters are kept in parts by a hash of the link. A run writes only the parts
+that its clicks belong to, and its record names the folder of every part, so
+the other parts' files stay in place. Expiry needs no write at all: the record
+holds the clock that counters were last expired by, and readers apply it.
 """
 
 from __future__ import annotations
@@ -13,25 +18,26 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from clickfold.functions import DIMENSIONS
+from clickfold.operators.retention import expire_counters
 from clickfold.session import rows_frame
 from clickfold.schema import (
     CATEGORY_COLUMNS,
+    CATEGORY_COUNTER_SCHEMA,
+    CLICK_SCHEMA,
     DICTIONARY_COLUMNS,
+    DICTIONARY_SCHEMA,
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
-    NAME_TABLE_SCHEMA,
     TIME_COLUMNS,
     TIME_COUNTER_SCHEMA,
-    category_table_schema,
 )
 
 COMMIT_SCHEMA = T.StructType(
@@ -46,9 +52,23 @@ COMMIT_SCHEMA = T.StructType(
         # them: readers skip folders whose id span misses the ids they want.
         T.StructField("min_id", T.LongType(), True),
         T.StructField("max_id", T.LongType(), True),
+        # The folder that holds each part of the counters, by part number, and
+        # the latest run clock that counters were expired by.
+        T.StructField("parts", T.ArrayType(T.StringType()), True),
+        T.StructField("expired_at", T.StringType(), True),
+        # Where the run copied the rows it purged, the run's epoch week, and
+        # whether the copy is kept for good.
+        T.StructField("archive", T.StringType(), True),
+        T.StructField("run_week", T.LongType(), True),
+        T.StructField("permanent", T.BooleanType(), True),
+        # The version that this one takes back.
+        T.StructField("undoes", T.LongType(), True),
     ]
 )
 
+# Time counters in a part when a state is first stored.
+ROWS_PER_PART = 5_000_000
+
 
 @dataclass
 class RollupState:
@@ -58,6 +78,31 @@ class RollupState:
     category_counts: DataFrame  # dim, userid, urlid, catid, clicks
     dictionaries: DataFrame  # dim, id, name
     ledger: DataFrame  # id, last_statid, date, errors
+    parts: list[int] | None = None  # the stored parts the counters come from; None: they are complete
+
+    def of_links(self, links: DataFrame | None) -> RollupState:
+        """A state that covers at least the counters of ``links`` (a column ``urlid``; None: of no link)."""
+        return self
+
+
+@dataclass
+class StoredState(RollupState):
+    """A state read from a store, which can be narrowed to the parts of some links."""
+
+    store: RollupStore | None = None
+    version: int | None = None
+
+    def of_links(self, links: DataFrame | None) -> RollupState:
+        count = len(self.store.commit_of(self.version)["parts"])
+        # At most one row for each part.
+        parts = [] if links is None else sorted(r.part for r in links.select(part_of(F.col("urlid"), count).alias("part")).distinct().collect())
+        counters = self.store.read(self.version, parts)
+        return replace(self, time_counters=counters.time_counters, category_counts=counters.category_counts, parts=parts)
+
+
+def part_of(urlid: Column, parts: int) -> Column:
+    """The number of the part that holds a link's counters."""
+    return F.pmod(F.xxhash64(urlid), F.lit(parts)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -69,61 +114,30 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
         return None
 
 
-def write_rollup_tables(state: RollupState, path: str) -> None:
-    """Store the state as the deployment's tables under ``path``, ledger last.
+def write_rollup_tables(state: RollupState, path: str, parts: int = 1) -> None:
+    """Store the state as tables under ``path``, ledger last.
 
-    Time counters are partitioned by type so one grain is read alone, and
-    range-partitioned on ``type, urlid`` so many tasks share the write and
-    each file covers a narrow span of links that a per-link read can skip
-    to. Each dimension gets its own counter and name table keyed by
-    dictionary id. ``path`` must not hold tables yet: nothing already stored
-    is replaced.
+    Counters are partitioned by part and then by type or dimension, so one part
+    or one grain is read alone, and sorted by link, so a per-link read skips to
+    its rows. ``path`` must not hold tables yet: nothing already stored is
+    replaced.
     """
-    (state.time_counters.select(*TIME_COLUMNS)
-     .repartitionByRange("type", "urlid").sortWithinPartitions("type", "urlid", "date")
-     .write.mode("errorifexists").partitionBy("type")
-     .parquet(f"{path}/time_counters"))
-    # The four per-dimension tables are cut from one computation of each long
-    # table: it is materialised once (spilling to disk if needed) rather than
-    # recomputed per dimension.
-    counts = state.category_counts.persist(StorageLevel.MEMORY_AND_DISK)
-    names = state.dictionaries.persist(StorageLevel.MEMORY_AND_DISK)
-    writes = []
-    for dim in DIMENSIONS:
-        writes.append((counts.where(F.col("dim") == dim)
-                       .select("userid", "urlid", F.col("catid").alias(dim), "clicks"), f"{dim}_counts"))
-        writes.append((names.where(F.col("dim") == dim).select("id", "name"), f"{dim}_names"))
-    try:
-        # Independent tables: submitted as concurrent jobs so small writes overlap.
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            done = [pool.submit(lambda d, n: d.write.mode("errorifexists").parquet(f"{path}/{n}"), df, name)
-                    for df, name in writes]
-            for f in done:
-                f.result()
-    finally:
-        counts.unpersist()
-        names.unpersist()
+    def counters(df: DataFrame, kind: str) -> DataFrame:
+        return (df.withColumn("part", part_of(F.col("urlid"), parts)).repartition("part", kind)
+                .sortWithinPartitions("part", kind, "urlid"))
+
+    writes = [
+        (counters(state.time_counters.select(*TIME_COLUMNS), "type"), "time_counters", ["part", "type"]),
+        (counters(state.category_counts.select(*CATEGORY_COLUMNS), "dim"), "category_counts", ["part", "dim"]),
+        (state.dictionaries.select(*DICTIONARY_COLUMNS).repartition("dim"), "dictionaries", ["dim"]),
+    ]
+    # Independent tables: submitted as concurrent jobs so small writes overlap.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(lambda d, n, by: d.write.mode("errorifexists").partitionBy(*by).parquet(f"{path}/{n}"), *w) for w in writes]:
+            done.result()
     state.ledger.select(*LEDGER_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(f"{path}/ledger")
 
 
-def read_rollup_tables(spark: SparkSession, path: str) -> RollupState:
-    """Read tables written by :func:`write_rollup_tables` back into long form."""
-    time = spark.read.schema(TIME_COUNTER_SCHEMA).parquet(f"{path}/time_counters").select(*TIME_COLUMNS)
-    counts, names = None, None
-    for dim in DIMENSIONS:
-        c = spark.read.schema(category_table_schema(dim)).parquet(f"{path}/{dim}_counts").select(
-            F.lit(dim).alias("dim"), "userid", "urlid", F.col(dim).alias("catid"), "clicks"
-        )
-        n = spark.read.schema(NAME_TABLE_SCHEMA).parquet(f"{path}/{dim}_names").select(
-            F.lit(dim).alias("dim"), "id", "name"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-        names = n if names is None else names.unionByName(n)
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
-    return RollupState(time.select(*TIME_COLUMNS), counts.select(*CATEGORY_COLUMNS),
-                       names.select(*DICTIONARY_COLUMNS), ledger.select(*LEDGER_COLUMNS))
-
-
 class VersionedStore:
     """A folder of numbered versions and the log of committed ones."""
 
@@ -135,15 +149,19 @@ class VersionedStore:
         """A folder no attempt has used before, for writing ``version``."""
         return f"{self.root}/v{int(version):08d}-{uuid.uuid4().hex[:8]}"
 
-    def version_path(self, version: int) -> str:
-        """The folder recorded for a committed ``version``."""
+    def commit_of(self, version: int | None = None):
+        """The newest record of a committed ``version``, or of the newest version."""
         log = self.commits()
-        row = None if log is None else (
-            log.where(F.col("version") == F.lit(int(version)))
-            .orderBy(F.col("committed_at").desc()).limit(1).first())
+        if log is not None and version is not None:
+            log = log.where(F.col("version") == F.lit(int(version)))
+        row = None if log is None else log.orderBy(F.desc("version"), F.desc("committed_at")).limit(1).first()
         if row is None:
-            raise FileNotFoundError(f"version {version} is not committed under {self.root}")
-        return row["path"]
+            raise FileNotFoundError(f"version {version or 1} is not committed under {self.root}")
+        return row
+
+    def version_path(self, version: int) -> str:
+        """The folder recorded for a committed ``version``."""
+        return self.commit_of(version)["path"]
 
     def commits(self) -> DataFrame | None:
         return _exists(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA)
@@ -155,39 +173,80 @@ class VersionedStore:
             return None
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
-    def record(self, version: int, path: str, applied_through=None, purged_through=None,
-               stream_batch=None, id_span=None):
+    def record(self, version: int, path: str, id_span=None, **fields):
         """Append the commit record that makes ``version`` (stored at ``path``) visible.
 
         ``id_span`` is ``(min_id, max_id)`` of the rows at ``path``, if known.
+        ``fields`` are further columns of the record.
         """
-        lo, hi = (None, None) if id_span is None else id_span
-        row = (int(version),
-               None if applied_through is None else int(applied_through),
-               None if purged_through is None else int(purged_through),
-               None if stream_batch is None else int(stream_batch),
-               _dt.datetime.now(_dt.timezone.utc).isoformat(), path,
-               None if lo is None else int(lo), None if hi is None else int(hi))
+        fields |= {"version": int(version), "path": path, "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
+        fields["min_id"], fields["max_id"] = id_span or (None, None)
+        unknown = set(fields) - set(COMMIT_SCHEMA.names)
+        if unknown:
+            raise TypeError(f"a commit record has no {', '.join(sorted(unknown))}")
+        row = tuple(fields.get(name) for name in COMMIT_SCHEMA.names)
         (rows_frame(self.spark, [row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
 
 class RollupStore(VersionedStore):
-    """Versioned rollup state: counters, dictionaries and ledger move together."""
+    """Versioned rollup state: counters, dictionaries and ledger move together.
+
+    ``parts`` is the number of parts of a state that is stored for the first
+    time or stored whole; by default they hold about ``ROWS_PER_PART`` time
+    counters each.
+    """
 
-    def commit(self, state: RollupState, applied_through=None, purged_through=None,
-               stream_batch=None) -> int:
+    def __init__(self, spark: SparkSession, root: str, parts: int | None = None):
+        super().__init__(spark, root)
+        self.parts = parts
+
+    def commit(self, state: RollupState, **fields) -> int:
+        """Write the state, or the parts of it that ``state`` covers, as the next version."""
         last = self.latest()
         version = 1 if last is None else last["version"] + 1
         path = self.new_version_path(version)
-        write_rollup_tables(state, path)
-        self.record(version, path, applied_through, purged_through, stream_batch)
+        if state.parts is None:
+            parts = [path] * (self.parts or max(1, -(-state.time_counters.count() // ROWS_PER_PART)))
+        else:
+            parts = [path if part in state.parts else folder for part, folder in enumerate(last["parts"])]
+        write_rollup_tables(state, path, len(parts))
+        self.record(version, path, parts=parts, **fields)
         return version
 
-    def read(self, version: int | None = None) -> RollupState:
-        if version is None:
-            last = self.latest()
-            if last is None:
-                raise FileNotFoundError(f"no committed state under {self.root}")
-            return read_rollup_tables(self.spark, last["path"])
-        return read_rollup_tables(self.spark, self.version_path(version))
+    def read(self, version: int | None = None, parts: list[int] | None = None) -> StoredState:
+        """The state of a version, or the newest one; with ``parts``, only the counters of these parts."""
+        record = self.commit_of(version)
+        folders: dict[str, list[int]] = {}
+        for part, folder in enumerate(record["parts"]):
+            if parts is None or part in parts:
+                folders.setdefault(folder, []).append(part)
+
+        def counters(table: str, schema: T.StructType) -> DataFrame:
+            stored = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+            tables = [self.spark.read.schema(stored).parquet(f"{folder}/{table}").where(F.col("part").isin(held)).select(*schema.names)
+                      for folder, held in folders.items()]
+            return reduce(DataFrame.unionByName, tables) if tables else rows_frame(self.spark, [], schema)
+
+        table = lambda name, schema: self.spark.read.schema(schema).parquet(f"{record['path']}/{name}").select(*schema.names)
+        time = counters("time_counters", TIME_COUNTER_SCHEMA)
+        if record["expired_at"] is not None:
+            time = expire_counters(time, record["expired_at"])
+        return StoredState(time, counters("category_counts", CATEGORY_COUNTER_SCHEMA), table("dictionaries", DICTIONARY_SCHEMA),
+                           table("ledger", LEDGER_SCHEMA), parts, self, record["version"])
+
+    def archived(self, weeks: int | None = 2) -> DataFrame:
+        """Rows that committed runs copied before purging them, with ``run_week`` and ``slot``.
+
+        By default those of the newest run's week and the week before, which is
+        how the archive of an older week empties with the first run of a new
+        one. ``weeks=None`` gives the copies that are kept for good.
+        """
+        log = self.commits()
+        schema = T.StructType([*CLICK_SCHEMA.fields, T.StructField("run_week", T.LongType()), T.StructField("slot", T.IntegerType())])
+        rows = [] if log is None else log.select("version", "archive", "run_week", "permanent", "undoes").collect()
+        undone = {r.undoes for r in rows}
+        rows = [r for r in rows if r.run_week is not None and r.version not in undone]
+        newest = max((r.run_week for r in rows), default=0)
+        kept = [r.archive for r in rows if r.archive and (r.permanent if weeks is None else r.run_week > newest - weeks)]
+        return self.spark.read.option("mergeSchema", "true").parquet(*kept) if kept else rows_frame(self.spark, [], schema)

@@ -22,6 +22,11 @@ def read_clicks(spark: SparkSession, tables_dir: str, validate: bool = False) ->
     return scan_clicks(spark, table_path(tables_dir, "click_log"), validate=validate)
 
 
+def read_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the collector received each click: id, arrived."""
+    return spark.read.parquet(table_path(tables_dir, "click_arrivals")).select(F.col("id").cast("long"), "arrived")
+
+
 def read_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "short_links"))
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("clickfold.runClock", "2026-01-01 00:00:00")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

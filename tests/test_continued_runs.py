@@ -33,7 +33,7 @@ def test_a_rolled_back_ledger_counts_only_new_clicks(spark, tmp_path):
     again = incremental_run(kept, _clicks(spark, range(1, 8)), AS_OF, applied_through=store.latest()["applied_through"])
     commit_run(store, again, str(tmp_path / "weekly"))
     assert _years(store.read()) == 7
-    archived = [r.id for r in spark.read.parquet(str(tmp_path / "weekly")).select("id").collect()]
+    archived = [r.id for r in store.archived().select("id").collect()]
     assert sorted(archived) == [1, 2, 3, 4, 5, 6, 7]
 
 

@@ -7,12 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clickfold.plans import counting, ingest, reports, scheduled, stored
+from clickfold.plans import arrivals, counting, ingest, pages, reports, runs, scheduled, stored
 from clickfold.streaming import categories as stream_categories
 from clickfold.streaming import ingest as stream_ingest
 from clickfold.streaming import rollup as stream_rollup
 
-TABLES = ["click_log", "short_links", "link_counts", "link_category_counts", "category_names", "run_ledger"]
+TABLES = ["click_log", "click_arrivals", "short_links", "link_counts", "link_category_counts", "category_names", "run_ledger"]
 
 CASES = [
     (counting, "clicks_daily"), (counting, "clicks_monthly"), (counting, "clicks_yearly"),
@@ -39,6 +39,9 @@ CASES = [
     (counting, "storage_reduction_ratio"), (scheduled, "drain_backlog"),
     (scheduled, "replay_safety_check"), (scheduled, "time_counters_backfill_invariance"),
     (scheduled, "category_batch_invariance"), (scheduled, "rollup_state_write"),
+    (arrivals, "time_counters_rebuild"), (arrivals, "click_delay_profile"),
+    (pages, "link_statistics_pages"), (pages, "site_statistics_panel"),
+    (runs, "consecutive_scheduled_runs"), (runs, "incremental_category_run"),
     (stream_rollup, "stream_rollup"), (stream_rollup, "stream_site_daily_totals"),
     (stream_categories, "stream_category_rollup"), (stream_ingest, "stream_click_ingest"),
 ]
@@ -46,6 +49,10 @@ CASES = [
 
 def _value(v):
     """One text form per value, whichever library produced it."""
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([_value(x) for x in v])
+    if isinstance(v, dict):
+        return str([_value(x) for x in v.values()])
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, (dt.date, dt.datetime, pd.Timestamp, np.datetime64)):
