@@ -3,7 +3,6 @@
 from clickfold.functions.columns import (
     CATEGORY_WIDTH,
     DIMENSIONS,
-    FOLD_COLLATION,
     ORIGIN_WIDTH,
     bounded,
     day_start,
@@ -19,7 +18,6 @@ from clickfold.functions.columns import (
 __all__ = [
     "CATEGORY_WIDTH",
     "DIMENSIONS",
-    "FOLD_COLLATION",
     "ORIGIN_WIDTH",
     "bounded",
     "day_start",

@@ -8,6 +8,7 @@ ever applied to a click time.
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +21,18 @@ DIMENSIONS = ("browser", "os", "country", "referrer")
 CATEGORY_WIDTH = 50
 ORIGIN_WIDTH = 100
 
-# Category values compare equal when they match ignoring case, accents and
-# trailing spaces; leading spaces still count.
-FOLD_COLLATION = "UNICODE_CI_AI_RTRIM"
+# Accents are the combining marks of these code points. A letter has accents if
+# it decomposes into one base letter and such marks.
+_ACCENTS = [chr(c) for c in range(0x300, 0x370)]
+
+
+def _unaccented() -> dict[str, str]:
+    letters = {}
+    for code in range(0xC0, 0x2200):
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        if base != chr(code) and all(m in _ACCENTS for m in marks):
+            letters[chr(code)] = base
+    return letters
 
 
 def ntz(value) -> Column:
@@ -66,12 +76,14 @@ def referrer_origin(referer: Column) -> Column:
 
 
 def folded(value: Column) -> Column:
-    """The value under the case-, accent- and trailing-space-insensitive collation.
+    """A key that is equal for values that match ignoring case, accents and trailing spaces.
 
-    Only used to group or partition distinct spellings, never raw clicks: a
-    collated key plans as a sort-based aggregate, a plain string as a hash one.
+    Leading spaces still count, and so do other likenesses: ``²`` is not ``2``.
+    A plain string, so grouping by it hashes. Used on distinct spellings.
     """
-    return F.collate(value, FOLD_COLLATION)
+    letters = _unaccented()
+    # Marks on their own have no counterpart, which deletes them.
+    return F.translate(F.lower(F.rtrim(value)), "".join(letters) + "".join(_ACCENTS), "".join(letters.values()))
 
 
 def epoch_week(day: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Two spellings of a category are one value when they match ignoring case, accents
 and trailing spaces. Raw clicks are aggregated on the exact spelling, which
-hashes; the collation is applied only to the distinct spellings, and the value
+hashes; only the distinct spellings are folded, and the value
 is named by the spelling of its lowest click id over all links.
 """
 
@@ -79,8 +79,7 @@ def canonical_names(spellings: DataFrame) -> DataFrame:
     """Map each spelling to its value's name: the spelling with the lowest id.
 
     Input ``dim, value, first_id`` (plus anything else); output adds ``name`` and
-    ``value_first_id``. The window partitions by the collated spelling, so only
-    the distinct spellings are ever compared under the collation.
+    ``value_first_id``. The window partitions by the folded spelling.
     """
     cls = Window.partitionBy("dim", folded(F.col("value")))
     return spellings.withColumn("name", F.min_by("value", "first_id").over(cls)).withColumn(

@@ -16,7 +16,7 @@ from clickfold.operators.numbering import number_rows
 from clickfold.schema import DICTIONARY_COLUMNS
 from clickfold.session import cut_lineage
 
-def _name_order():
+def name_order():
     """Ascending upper-cased name, then the name itself (code-point order)."""
     return [F.upper(F.col("name")), F.col("name")]
 
@@ -28,7 +28,7 @@ def build_dictionaries(spellings: DataFrame) -> DataFrame:
     of the value's lowest click id and ids dense from 1.
     """
     values = canonical_names(spellings).select("dim", "name").distinct()
-    return number_rows(values, "dim", _name_order()).select(
+    return number_rows(values, "dim", name_order()).select(
         "dim", F.col("rank").cast("int").alias("id"), "name"
     )
 
@@ -38,7 +38,7 @@ def extend_dictionaries(stored: DataFrame, spellings: DataFrame) -> tuple[DataFr
 
     ``stored``: ``dim, id, name``. ``spellings``: the batch's distinct spellings,
     ``dim, value, first_id``. A spelling matches a stored name of its dimension
-    under the collation; a NULL stored name matches nothing. Returns
+    once folded; a NULL stored name matches nothing. Returns
     ``(dictionaries, mapping)``: every stored row plus one row per new value
     (named by its lowest batch id, numbered after the dimension's largest id),
     and ``dim, value, catid`` for every batch spelling.
@@ -64,7 +64,7 @@ def extend_dictionaries(stored: DataFrame, spellings: DataFrame) -> tuple[DataFr
     ).distinct()
     base = stored.groupBy("dim").agg(F.max("id").alias("base"))
     added = (
-        number_rows(fresh, "dim", _name_order())
+        number_rows(fresh, "dim", name_order())
         .join(base, "dim", "left")
         .select("dim", (F.coalesce("base", F.lit(0)) + F.col("rank")).cast("int").alias("id"), "name")
     )

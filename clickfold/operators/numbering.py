@@ -22,12 +22,13 @@ def number_rows(
 ) -> DataFrame:
     """Add ``rank``: 1, 2, ... within each ``group`` value, following ``order``.
 
-    ``order`` must be unique within a group. ``df`` should be cheap to count
-    (materialised). It is range-partitioned, and the partition-count table, at most
+    ``order`` must be unique within a group. ``df`` is materialised first, since
+    it is read to count it, to choose the ranges and to lay it out. It is
+    range-partitioned, and the partition-count table, at most
     ``num_partitions`` rows per group (a bound fixed here), is broadcast. The
     laid-out rows are materialised because positions depend on the layout.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, cut_lineage(df)
     n = num_partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION)
     )

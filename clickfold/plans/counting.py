@@ -304,9 +304,6 @@ def storage_reduction_ratio(spark: SparkSession, tables_dir: str, as_of=None) ->
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["DIMENSIONS"]
-
-
 def parquet_bytes(spark: SparkSession, path: str) -> DataFrame:
     """Parquet data files under ``path`` with their sizes: ``path, length``.
 

@@ -9,7 +9,7 @@ from clickfold.plans.clock import run_clock
 from clickfold.schema import CLICK_COLUMNS, CLICK_SCHEMA
 from clickfold.session import new_work_dir
 from clickfold.sources.clicks import conform_clicks, ingest_clicks, rejection_reason, write_clicks
-from clickfold.sources.tables import read_clicks, table_path
+from clickfold.sources.tables import read_clicks
 
 
 def click_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def click_log_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
     Invalid rows go to a quarantine table beside it with their first failing rule.
     """
-    raw = spark.read.schema(CLICK_SCHEMA).parquet(table_path(tables_dir, "click_log"))
+    raw = read_clicks(spark, tables_dir, validate=True)
     log_path, _ = ingest_to(spark, raw, run_clock(spark, as_of), new_work_dir(spark, "ingest"))
     return spark.read.schema(CLICK_SCHEMA).parquet(log_path).select(*CLICK_COLUMNS)
 

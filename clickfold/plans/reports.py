@@ -155,8 +155,10 @@ def top_links_recent(spark: SparkSession, tables_dir: str, as_of=None, n: int =
     top = per_link.orderBy(F.col("clicks").desc(), F.col("urlid").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("clicks").desc(), F.col("urlid").asc())).cast("int"))
-    links = read_links(spark, tables_dir).select("urlid", "alias")
-    return links.join(F.broadcast(ranked), "urlid", "right").select("rank", "urlid", "alias", "clicks")
+    ranked = cut_lineage(ranked)
+    # Only the ``n`` ranked links are looked up; the other links are never exchanged.
+    links = read_links(spark, tables_dir).select("urlid", "alias").join(F.broadcast(ranked.select("urlid")), "urlid", "left_semi")
+    return ranked.join(links, "urlid", "left").select("rank", "urlid", "alias", "clicks")
 
 
 TOP_LINKS_RECENT_SQL = """
@@ -305,13 +307,15 @@ SELECT g.urlid, g.day, CAST(coalesce(n.clicks, 0) AS BIGINT) AS clicks FROM g LE
 
 # HLL sketches with 2^12 buckets: about 1.6% standard error, exact while small.
 HLL_LG_K = 12
+# Sketches of days stay exact up to 1,500 links.
+DAY_HLL_LG_K = 14
 
 
 def approx_active_links_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct links clicked per calendar day, from mergeable sketches."""
     clicks = read_clicks(spark, tables_dir).select("date", "urlid")
     return clicks.groupBy(F.to_date("date").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("urlid", HLL_LG_K)).cast("double").alias("links_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("urlid", DAY_HLL_LG_K)).cast("double").alias("links_est")
     )
 
 

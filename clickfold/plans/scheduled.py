@@ -477,11 +477,11 @@ def _purge_range(spark, tables_dir):
     return clicks, b
 
 
-def archive_range(spark: SparkSession, tables_dir: str, floor_id: int = 0) -> DataFrame:
-    """Rows about to be purged, appended to the permanent archive and read back."""
+def archive_range(spark: SparkSession, tables_dir: str, floor_id: int = 0, archive_dir: str | None = None) -> DataFrame:
+    """Rows about to be purged, appended to the permanent archive in ``archive_dir``; returns the archive."""
     clicks, b = _purge_range(spark, tables_dir)
     rows = archive_rows(clicks, b.min_id, b.purge_end, floor_id)
-    path = f"{new_work_dir(spark, 'archive')}/permanent"
+    path = archive_dir or f"{new_work_dir(spark, 'archive')}/permanent"
     rows.write.mode("append").parquet(path)
     return spark.read.schema(CLICK_SCHEMA).parquet(path).select(*CLICK_COLUMNS)
 
@@ -590,24 +590,34 @@ UNION ALL SELECT dim || '_names', count(*), NULL FROM names GROUP BY dim
 UNION ALL SELECT 'ledger', 1, NULL"""
 
 
-def compact_table(df: DataFrame, path: str, key: list[str], rows_per_file: int = 5_000_000) -> None:
-    """Rewrite rows into few files range-partitioned and sorted on ``key``.
+def compact_table(store: VersionedStore, rows: DataFrame, key: list[str], rows_per_file: int = 5_000_000) -> DataFrame:
+    """Rewrite a table into few files ordered by ``key`` and switch its readers over.
 
-    The new files go to a new folder (``path`` must not exist); the caller
-    switches readers over in one step (a commit record), so readers never see
-    a half-written table and nothing stored is deleted.
+    Readers find the table through the newest record of ``store``. Until the
+    rewrite has succeeded they read the old files, then the new ones. A failed
+    rewrite changes nothing.
     """
-    n = max(1, -(-df.count() // rows_per_file))
-    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
+    last = store.latest()
+    version = 1 if last is None else last["version"] + 1
+    path, files = store.new_version_path(version), max(1, -(-rows.count() // rows_per_file))
+    rows.repartitionByRange(files, *key).sortWithinPartitions(*key).write.parquet(path)
+    store.record(version, path)
+    return current_table(store, rows)
+
+
+def current_table(store: VersionedStore, otherwise: DataFrame) -> DataFrame:
+    """The rows of the newest version of a table, or ``otherwise`` before the first."""
+    last = store.latest()
+    return otherwise if last is None else store.spark.read.schema(otherwise.schema).parquet(last["path"])
+
 
+def table_compact(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stored time counters rewritten into few files ordered by link, type and date.
 
-def table_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored time counters rewritten into few files ordered by link, type and date."""
-    store = VersionedStore(spark, f"{new_work_dir(spark, 'compact')}/time_counters")
-    path = store.new_version_path(1)
-    compact_table(read_time_counters(spark, tables_dir), path, ["urlid", "type", "date"])
-    store.record(1, path)
-    return spark.read.parquet(store.latest()["path"]).select(*TIME_COLUMNS)
+    With a ``state_dir``, the table compacted there last is rewritten.
+    """
+    store = VersionedStore(spark, f"{state_dir or new_work_dir(spark, 'compact')}/time_counters")
+    return compact_table(store, current_table(store, read_time_counters(spark, tables_dir)), ["urlid", "type", "date"])
 
 
 TABLE_COMPACT_SQL = "SELECT * FROM link_counts"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,10 @@ _WIDENABLE = {
 }
 
 
+# File footers read at the same time.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """Raised when stored click files do not carry the declared columns."""
 
@@ -43,14 +50,17 @@ def check_click_schema(found: T.StructType) -> None:
 def scan_clicks(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """Read the raw click log under the declared eight-column schema.
 
-    With ``validate`` the footers of every file are read (a distributed job that
-    also fails on files that disagree with each other) and checked against the
-    declared schema before any row is read. Rows come back exactly as stored.
+    With ``validate`` the footer of every file is checked against the declared
+    schema before any row is read. A merged schema would not do: it hides a file
+    that lacks a column which another file has. Rows come back exactly as stored.
     """
+    clicks = spark.read.schema(CLICK_SCHEMA).parquet(path)
     if validate:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_click_schema(found)
-    return spark.read.schema(CLICK_SCHEMA).parquet(path)
+        files = [unquote(x) for x in clicks.inputFiles()]
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for schema in pool.map(lambda x: spark.read.parquet(x).schema, files):
+                check_click_schema(schema)
+    return clicks
 
 
 def conform_clicks(raw: DataFrame) -> DataFrame:

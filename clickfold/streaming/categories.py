@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import folded
 from clickfold.operators.categories import link_spellings, narrow_for_counting, spelling_totals
+from clickfold.operators.dictionaries import name_order
 from clickfold.operators.numbering import number_rows
 from clickfold.plans.clock import run_clock
 from clickfold.plans.counting import CATEGORY_COUNTS_SQL
@@ -14,11 +15,6 @@ from clickfold.session import new_work_dir, rows_frame
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
 from clickfold.streaming.rollup import StreamingCounters, merge_owned
 
-def _name_order():
-    """Ascending upper-cased name, then the name itself (code-point order)."""
-    return [F.upper(F.col("name")), F.col("name")]
-
-
 def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Extend a dictionary that also tracks each value's lowest click id.
 
@@ -45,7 +41,7 @@ def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFr
         base = fresh.select("dim").distinct().withColumn("base", F.lit(0))
     else:
         base = stored.groupBy("dim").agg(F.max("id").alias("base"))
-    added = (number_rows(fresh, "dim", _name_order()).join(base, "dim", "left")
+    added = (number_rows(fresh, "dim", name_order()).join(base, "dim", "left")
              .select("dim", F.col("name").alias("class_name"),
                      (F.coalesce("base", F.lit(0)) + F.col("rank")).cast("int").alias("new_id")))
     resolved = classes.join(added, ["dim", "class_name"], "left").withColumn(
