@@ -71,7 +71,8 @@ class ItemIndex:
 
     def scores(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """All items that distinct ``terms`` match from ``threshold`` on, as (position, score)."""
-        where = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
+        first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        where = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         blocks = self.items[where] // BLOCK_ITEMS
         # Each term counts once a block, with its largest impact there.
         bound = np.bincount(blocks, self.block_most[where])

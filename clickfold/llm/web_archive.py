@@ -30,6 +30,8 @@ from clickfold.session import new_work_dir
 
 #: Captures in an index block, and the payload size from which equal payloads are stored once.
 BLOCK_CAPTURES, REVISIT_BYTES = 256, 1000
+#: Bytes of an archive whose records are read by one task.
+READ_TOGETHER = 1_000_000
 
 DIRECTORY = "first string, last string, index string, archive string, start long, length long"
 CAPTURE = "key string, page_id long, archive string, start long, length long"
@@ -50,7 +52,7 @@ def encode_record(row, date: str) -> bytes:
         "WARC-Type": row.record_type, "WARC-Record-ID": f"<urn:page:{number(row.page_id)}>", "WARC-Date": date,
         "WARC-Target-URI": "" if row.url is None else quote(row.url, safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode(),
-        "X-Payload-Length": str(len(row.payload)),
+        "X-Payload-Length": str(row.size),
     }
     block = b""
     if row.record_type == "revisit":
@@ -92,7 +94,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
               .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).drop("copies"))
     revisit = F.coalesce(F.col("kept") != F.col("page_id"), F.col("kept").isNotNull())
     typed = rows.join(stored, "digest", "left").select(
-        "key", "page_id", "url", "payload", "digest", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        # A revisit is stored without its payload, so it is sorted without it too.
+        "key", "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"), F.length("payload").alias("size"), "digest",
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("kept")).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -178,7 +182,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             out = pd.DataFrame(rows, columns=[x.split()[0] for x in RECORD.split(", ")])
             yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return captures.mapInPandas(read, RECORD)
+    # Small index rows would else be merged into few tasks, which then read all records.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = F.floor(F.col("start") / READ_TOGETHER)
+    return captures.repartition(tasks, "archive", near).sortWithinPartitions("archive", "start").mapInPandas(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
