@@ -46,18 +46,18 @@ def url_key(url: Column) -> Column:
                                F.when(url.contains("://"), rest).otherwise(url)), F.lit(")"))
 
 
-def encode_record(row, date: str) -> bytes:
-    """One WARC record as a gzip member."""
+def encode_record(row, refers_to: int | None, date: str) -> bytes:
+    """One WARC record as a gzip member; a revisit if it refers to another page."""
     head = {
-        "WARC-Type": row.record_type, "WARC-Record-ID": f"<urn:page:{number(row.page_id)}>", "WARC-Date": date,
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{number(row.page_id)}>", "WARC-Date": date,
         "WARC-Target-URI": "" if row.url is None else quote(row.url, safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode(),
-        "X-Payload-Length": str(row.size),
+        "X-Payload-Length": str(len(row.payload)),
     }
     block = b""
-    if row.record_type == "revisit":
+    if refers_to is not None:
         head["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        head["WARC-Refers-To"] = f"<urn:page:{number(row.refers_to)}>"
+        head["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
     else:
         head["Content-Type"] = "application/http;msgtype=response"
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(row.payload) + row.payload
@@ -89,19 +89,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     one with the largest page_id is stored, and the others become revisits of it.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), url_key(F.col("url")).alias("key"))
-    stored = (rows.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest")
-              .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).drop("copies"))
-    revisit = F.coalesce(F.col("kept") != F.col("page_id"), F.col("kept").isNotNull())
-    typed = rows.join(stored, "digest", "left").select(
-        # A revisit is stored without its payload, so it is sorted without it too.
-        "key", "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"), F.length("payload").alias("size"), "digest",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("kept")).alias("refers_to"))
+    rows = pages.select(url_key(F.col("url")).alias("key"), "page_id", F.sha1(payload).alias("digest"),
+                        F.lit(None).cast("long").alias("refers_to"), "url", payload.alias("payload"))
+    large = rows.where(F.length("payload") >= REVISIT_BYTES).select("key", "page_id", "digest")
+    stored = large.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # Revisits travel as short rows that sort right before their page, so payloads are exchanged only once.
+    revisits = large.join(stored, "digest").where(~F.col("page_id").eqNullSafe(F.col("kept")) & F.col("kept").isNotNull()).select(
+        "key", "page_id", "digest", F.col("kept").alias("refers_to"), *[F.lit(None).cast(t).alias(c) for c, t in (("url", "string"), ("payload", "binary"))])
+    typed = rows.unionByName(revisits)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(parts):
-        task, files, block, blocks = TaskContext.get(), None, [], []
+        task, files, block, blocks, revisits = TaskContext.get(), None, [], [], {}
 
         def end_block():
             data = gzip.compress("".join(json.dumps(x) + "\n" for x in block).encode(), 5)
@@ -117,7 +116,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 store.create_dir(path)
                 files = [store.open_output_stream(f"{path}/{x}", compression=None) for x in (archive, index)]
             for row in part.itertuples(index=False):
-                data, start = encode_record(row, date), files[0].tell()
+                page = row.key, number(row.page_id), row.digest
+                if row.payload is None:
+                    if page[:2] not in {x[:2] for x in revisits}:
+                        revisits.clear()
+                    revisits[page] = int(row.refers_to)
+                    continue
+                data, start = encode_record(row, revisits.get(page), date), files[0].tell()
                 files[0].write(data)
                 block.append((row.key, None if pd.isna(row.page_id) else int(row.page_id), start, len(data)))
                 if len(block) == BLOCK_CAPTURES:
@@ -129,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         yield pd.DataFrame(blocks, columns=["first", "last", "index", "archive", "start", "length"])
 
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = typed.repartitionByRange(partitions, "key", "page_id").sortWithinPartitions("key", "page_id")
+    laid = typed.repartitionByRange(partitions, "key", "page_id").sortWithinPartitions("key", "page_id", F.isnotnull("payload"))
     laid.mapInPandas(write, DIRECTORY).write.parquet(f"{folder}/directory")
     return pages.sparkSession.read.schema(DIRECTORY).parquet(f"{folder}/directory")
 
