@@ -23,12 +23,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements that never hold article text.
 NOT_TEXT = {"head", "title", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select",
             "textarea", "iframe", "svg", "object", "canvas", "dialog", "menu"}
-# Elements inside a line of text. Every other element starts a block.
+# Elements inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # Elements that an open paragraph ends before.
 ENDS_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2",
           "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+# Elements that part the text around them. All others, such as images, scripts and <wbr>, add no space.
+BLOCK = ENDS_P | {"html", "body", "br", "caption", "center", "dd", "dir", "dt", "legend", "li", "option", "summary", "table", "tbody", "td", "tfoot",
+                  "th", "thead", "tr"}
 # Elements of prose; inside an article they are content however often they recur.
 PROSE = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "table", "thead", "tbody",
                   "tr", "td", "th", "caption", "figure", "figcaption"}
@@ -112,11 +115,11 @@ def parse(html: str | None) -> Element:
 def is_noise(element: Element, inside: bool = False) -> bool:
     """Whether tag or names say that this is no article text. Inside an article, ids and
     parts of names tell what the text is about, so only a whole class or role counts,
-    and headings always stay."""
+    and headings and parts of a line always stay."""
     if element.tag in NOT_TEXT:
         return True
     if inside:
-        return element.named and element.tag not in ("article", "main", "h1", "h2", "h3", "h4", "h5", "h6")
+        return element.named and element.tag not in INLINE | {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
     return element.marked and element.tag not in ("html", "body", "article", "main")
 
 
@@ -163,7 +166,7 @@ def text_of(root: Element, template: set[int]) -> str:
                 pieces.append(x)
                 continue
             prose = inside and x.tag in PROSE or x.tag in ("html", "body", "article", "main")
-            gap = [] if x.tag in INLINE else [" "]
+            gap = [" "] if x.tag in BLOCK else []
             if is_noise(x, inside) or not prose and int.from_bytes(x.digest, "big", signed=True) in template:
                 left += gap
                 continue
@@ -171,24 +174,22 @@ def text_of(root: Element, template: set[int]) -> str:
     return " ".join("".join(pieces).split())
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, share: float = 0.2) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """The recurring subtrees of every host: host, template (an array of hashes).
 
-    A subtree is part of the template if it is on at least ``min_pages`` pages
-    and on ``share`` of the host's pages. Copies of one page count once. With a
-    share of a fifth, a host has at most five times as many as an average page.
+    A subtree is part of the template if it is on at least ``min_pages``
+    different pages. Copies of one page count once. Only hashes are exchanged,
+    and each page is parsed once.
     """
     def hashes(parts):
         for part in parts:
-            found = [list(candidates(parse(html))) for html in part["html"]]
-            yield pd.DataFrame({"host": part["host"], "subtrees": found})
-
-    different = pages.groupBy("host", F.xxhash64("html").alias("page")).agg(F.min("page_id").alias("page_id"))
-    first = pages.join(different.select("host", "page_id"), ["host", "page_id"], "left_semi")
-    seen = first.select("host", "html").mapInPandas(hashes, "host string, subtrees array<long>")
-    sizes = seen.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = seen.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
+            trees = [parse(html) for html in part["html"]]
+            yield pd.DataFrame({"host": part["host"], "page": [int.from_bytes(t.digest, "big", signed=True) for t in trees],
+                                "subtrees": [list(candidates(t)) for t in trees]})
+
+    seen = pages.select("host", "html").mapInPandas(hashes, "host string, page long, subtrees array<long>")
+    different = seen.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+    common = different.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
@@ -203,7 +204,7 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             texts = [text_of(parse(html), set() if t is None else set(t)) for html, t in zip(part["html"], part["template"])]
             yield pd.DataFrame({"page_id": part["page_id"], "url": part["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (pages.select("host", "page_id", "url", "html").join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
 
 

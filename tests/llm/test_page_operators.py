@@ -83,3 +83,15 @@ def test_names_inside_an_article_do_not_delete_its_text():
     page = ("<div id='site-header'>Site</div><article><div class='article-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2>"
             "<section id='search-methods'>Methods</section><div class='box share'>Share this</div></article>")
     assert text_of(parse(page), set()) == "Title Related work Methods"
+
+
+def test_only_blocks_part_words():
+    page = ("<article><p>long<wbr>word, a<script>x()</script>b, i<img src='x'>j and <span class='notice'>this notice</span></p>"
+            "<ul><li>One<li>Two</ul>line<br>line</article>")
+    assert text_of(parse(page), set()) == "longword, ab, ij and this notice One Two line line"
+
+
+def test_pages_may_have_a_column_named_template(spark):
+    pages = spark.createDataFrame([(1, "u", "h", "<p>Text</p>", 5)], "page_id long, url string, host string, html string, template int")
+    assert [r.text for r in extract_text(pages, site_templates(pages)).collect()] == ["Text"]
+    assert extract_text(pages.limit(0), site_templates(pages.limit(0))).collect() == []
