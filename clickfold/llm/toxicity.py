@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -162,13 +163,16 @@ def judge(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> Ver
     return float(score), [int(index.ids[i]) for _, i in near], [s for s, _ in near]
 
 
-def judge_by_words(index: ExampleIndex, texts: list[str | None], k: int) -> list[Verdict]:
-    """Verdicts on texts without telling terms. One that shares no word with any
-    example gets the rate among the examples without telling terms."""
-    if index.others is None:
-        return [(index.silent_rate, [], [])] * len(texts)
-    found = index.others.nearest([word_counts(t) for t in texts], k)
-    return [judge(index.others, near) if near else (index.silent_rate, [], []) for near in found]
+def neighbours(index: ExampleIndex, texts: list[str | None], k: int) -> list[tuple[ExampleIndex | WordIndex, list[tuple[float, int]]]]:
+    """The nearest examples of different texts, each with the index they come from."""
+    counts = [{t: n for t, n in term_counts(x, index.heads).items() if t in index.idf} for x in texts]
+    silent = [i for i, c in enumerate(counts) if not c]
+    by_words = index.others.nearest([word_counts(texts[i]) for i in silent], k) if index.others else ([] for _ in silent)
+    found, same = dict(zip(silent, by_words)), {}
+    for i, c in enumerate(counts):
+        if c and (key := tuple(sorted(c.items()))) not in same:
+            same[key] = index.nearest(index.vector(c), k)
+    return [(index, same[tuple(sorted(c.items()))]) if c else (index.others, found[i]) for i, c in enumerate(counts)]
 
 
 def vote(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> float:
@@ -178,6 +182,11 @@ def vote(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> floa
     return float((weights @ labels + 0.5) / (weights.sum() + 1))
 
 
+def rate(labels: list[int]) -> float:
+    """The share of toxic labels; a quarter without any, which two further labels' worth of doubt pulls towards."""
+    return (sum(labels) + 0.5) / (len(labels) + 2)
+
+
 def logit(p):
     return np.log(p / (1 - p))
 
@@ -206,8 +215,7 @@ def build_index(examples: list[tuple[int, int, dict[str, int]]], idf: dict[str,
     each example voting only for others."""
     index = ExampleIndex(idf, np.array([]), np.array([]), {}, {}, 0.0, heads={t[:4] for t in idf})
     rows = [(index.vector(counts), i, y) for i, y, counts in examples]
-    silent = [y for v, _, y in rows if not v]
-    index.silent_rate = min((sum(silent) + 0.5) / (len(silent) + 1.0), 0.49) if silent else 0.25
+    index.silent_rate = rate([y for v, _, y in rows if not v])
     # Examples that share their heaviest terms lie together, which tightens the bounds.
     rows = sorted((r for r in rows if r[0]), key=lambda r: (sorted(r[0].items(), key=lambda x: (-x[1], x[0])), r[1]))
     index.ids = np.array([i for _, i, _ in rows], dtype=np.int64)
@@ -237,14 +245,18 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
     ``labels`` has doc_id and toxic. The rows taken are those with the smallest
     hash of their id, so a rerun takes the same ones. Null labels and labels
     without a document are ignored. A document labelled twice counts as toxic
-    if one label says so.
+    if one label says so. Where all labels agree there are no terms to tell
+    them apart, and every text gets their rate.
+
+    The examples are stored once. One task builds the index from them, which
+    ``max_examples`` bounds, so the driver only passes it on.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     )
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+    texts = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
     def count_terms(parts):
         toxic, clean, sizes = Counter(), Counter(), [0, 0]
@@ -261,7 +273,9 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
             .where((F.col("toxic") + F.col("clean") >= 3)))
     total = sums.where("term = ''").first()
     if total is None or not total.toxic or not total.clean:
-        return build_index([], {}, k)
+        index = build_index([], {}, k)
+        index.silent_rate = rate([1] * total.toxic + [0] * total.clean) if total else rate([])
+        return index
     share = total.toxic / (total.toxic + total.clean)
     df = F.col("toxic") + F.col("clean")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -280,12 +294,15 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
                                 "terms": [list(x) for x in found], "counts": [list(x.values()) for x in found],
                                 "words": [w for w, _ in words], "times": [n for _, n in words]})
 
-    rows = texts.mapInPandas(keep_terms, "doc_id long, toxic int, terms array<string>, counts array<int>, words binary, times binary").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.words))
-    index = build_index([(r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows], idf, k)
-    silent = [(r.doc_id, int(bool(r.toxic)), np.frombuffer(r.words, np.uint64), np.frombuffer(r.times, np.int32)) for r in rows if r.words]
-    index.others = WordIndex(silent, k) if silent else None
-    return index
+    def build(parts):
+        rows = sorted((r for part in parts for r in part.itertuples(index=False)), key=lambda r: (r.doc_id, r.words))
+        index = build_index([(r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows], idf, k)
+        silent = [(r.doc_id, int(bool(r.toxic)), np.frombuffer(r.words, np.uint64), np.frombuffer(r.times, np.int32)) for r in rows if r.words]
+        index.others = WordIndex(silent, k) if silent else None
+        yield pd.DataFrame({"index": [pickle.dumps(index)]})
+
+    rows = texts.mapInPandas(keep_terms, "doc_id long, toxic int, terms array<string>, counts array<int>, words binary, times binary")
+    return pickle.loads(rows.repartition(1).mapInPandas(build, "index binary").first()["index"])
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, k: int = 15) -> DataFrame:
@@ -293,26 +310,22 @@ def score_documents(documents: DataFrame, index: ExampleIndex, k: int = 15) -> D
     and the evidence: ids of the nearest examples and their cosines.
 
     Texts without a telling term are compared on all their words. Null and empty
-    texts get the toxic rate of examples without telling terms. Repeated rows are
-    scored alike. Other columns of ``documents`` are not read.
+    texts, and those that share no word with any example, get the toxic rate of
+    examples without telling terms. A document that is an example itself does not
+    vote on its own score. Repeated rows are scored alike. Other columns of
+    ``documents`` are not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(parts):
-        index, known = shared.value, {}
+        index = shared.value
         for part in parts:
-            if len(known) > 50_000:
-                known.clear()
-            keys, silent = [], {}
-            for text in part["text"]:
-                counts = {t: n for t, n in term_counts(text, index.heads).items() if t in index.idf}
-                keys.append(tuple(sorted(counts.items())) or text)
-                if counts and keys[-1] not in known:
-                    known[keys[-1]] = judge(index, index.nearest(index.vector(counts), k))
-                elif not counts:
-                    silent[text] = None
-            silent = dict(zip(silent, judge_by_words(index, list(silent), k)))
-            out = [known[key] if isinstance(key, tuple) else silent[key] for key in keys]
+            texts = list(dict.fromkeys(part["text"]))
+            found, out = dict(zip(texts, neighbours(index, texts, k + 1))), []
+            for doc_id, text in zip(part["doc_id"], part["text"]):
+                source, near = found[text]
+                near = [x for x in near if source.ids[x[1]] != doc_id][:k]
+                out.append(judge(source, near) if near else (index.silent_rate, [], []))
             scores = [x[0] for x in out]
             yield pd.DataFrame({"doc_id": part["doc_id"], "score": scores, "predicted": [int(s >= 0.5) for s in scores],
                                 "examples": [x[1] for x in out], "cosines": [x[2] for x in out]})
