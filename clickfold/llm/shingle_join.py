@@ -97,16 +97,18 @@ def describe(documents: DataFrame) -> DataFrame:
 
 
 def meet_by_size(postings: DataFrame) -> DataFrame:
-    """Edges (a, b) between documents with a common shingle and sizes that allow a link.
+    """Edges (a, b) that connect documents with a common shingle and sizes that allow a link.
 
     Linked sizes differ by a quarter at most, so they lie in one band or in
-    neighbours. Every band is a tile together with the one below it, and its
-    documents meet at the smallest id: n documents make n - 1 edges.
+    neighbours. The documents of a band meet at its smallest id, and the
+    smallest ids of neighbouring bands meet: n documents make n - 1 edges at most.
     """
-    band = F.floor(F.log("n_shingles") / math.log(100 / PERCENT) + 1e-9)
-    tiles = postings.select("doc_id", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
-    meeting = tiles.groupBy("shingle", "band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return tiles.join(meeting, ["shingle", "band"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    band = F.floor(F.log("n_shingles") / math.log(100 / PERCENT) + 1e-9).alias("band")
+    rows = postings.select("doc_id", "shingle", band)
+    least = rows.groupBy("shingle", "band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
+    within = rows.join(least.where("n > 1"), ["shingle", "band"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    below = least.select("shingle", (F.col("band") + 1).alias("band"), F.col("b").alias("a"))
+    return within.unionByName(least.join(below, ["shingle", "band"]).select("a", "b")).distinct()
 
 
 def candidate_edges(described: DataFrame) -> DataFrame:
@@ -123,6 +125,8 @@ def candidate_edges(described: DataFrame) -> DataFrame:
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100)
     sizes = described.select("doc_id", spare.alias("spare"), F.size("first").alias("size"))
     for _ in range(2):  # what only documents left out had in common is one document's own the second time
+        # Dealt out once, for the counts and for the join with them. A document has a shingle once, so no shingle holds many rows.
+        first = first.repartition("shingle")
         shared = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         postings = cut_lineage(first.join(shared, "shingle"))
         able = (postings.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared")).join(sizes, "doc_id")
