@@ -30,7 +30,8 @@ from clickfold.session import cut_lineage
 
 WORD = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6, 7)
-BLOCK = 64
+#: Examples in a block, and blocks that are opened before the first look at the bounds.
+BLOCK, OPENED_FIRST = 64, 8
 #: Labelled rows that an index is fitted on.
 MAX_EXAMPLES = 20_000
 
@@ -61,7 +62,7 @@ class WordIndex:
     """Examples by all their words, for texts without telling terms. Words in more than a
     twentieth of the examples are columns of a dense matrix, the others have posting lists."""
 
-    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int):
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
         self.ids = np.array([i for i, *_ in examples], dtype=np.int64)
         self.labels = np.array([y for _, y, *_ in examples], dtype=float)
         texts = [(w, n) for *_, w, n in examples]
@@ -79,8 +80,7 @@ class WordIndex:
         for row, t in enumerate(common):
             part = slice(self.starts[t], self.starts[t + 1])
             self.dense[row, self.where[part]] = self.weights[part]
-        near = [[x for x in found if x[1] != at][:k] for at, found in enumerate(self.nearest(texts, k + 1))]
-        self.slope, self.shift = fit_logistic(logit(np.array([vote(self, x) for x in near])), self.labels)
+        self.slope, self.shift = 1.0, 0.0
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and unit TF-IDF weights of the words that the index knows."""
@@ -116,8 +116,11 @@ class ExampleIndex:
     idf: dict[str, float]
     ids: np.ndarray
     labels: np.ndarray
-    postings: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    block_max: dict[str, np.ndarray]
+    rows: dict[str, int]
+    where: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray  # of each term and block, in ``where`` and ``weights``
+    block_max: np.ndarray
     silent_rate: float
     slope: float = 1.0
     shift: float = 0.0
@@ -133,25 +136,28 @@ class ExampleIndex:
     def nearest(self, vector: dict[str, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of highest cosine, as (cosine, position).
 
-        Blocks are opened in the order of their upper bound. Once ``k``
-        cosines reach the next bound, no unopened block can hold a better one.
+        Blocks are opened in the order of their upper bound, a few first and
+        then more at a time. Once ``k`` cosines reach the next bound, no
+        unopened block can hold a better one.
         """
-        terms = [(t, w) for t, w in vector.items() if t in self.postings]
-        if not terms:
+        terms = np.array([self.rows[t] for t in vector if t in self.rows], dtype=int)
+        weights = np.array([w for t, w in vector.items() if t in self.rows])
+        if not len(terms):
             return []
-        bound = sum(w * self.block_max[t] for t, w in terms)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) >= k and best[k - 1][0] >= bound[block] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in terms:
-                where, weights, starts = self.postings[t]
-                part = slice(starts[block], starts[block + 1])
-                scores[where[part] - block * BLOCK] += w * weights[part]
-            best += [(float(scores[i]), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        bound = weights @ self.block_max[terms]
+        order = np.argsort(-bound, kind="stable")[:int((bound > 0).sum())]
+        best, scores, at, step = np.array([], dtype=int), np.array([]), 0, OPENED_FIRST
+        while at < len(order) and not (len(best) == k and scores[-1] >= bound[order[at]] - 1e-12):
+            blocks = order[at:at + step]
+            first = self.starts[terms][:, blocks]
+            sizes = (self.starts[terms][:, blocks + 1] - first).ravel()
+            found = np.repeat(first.ravel() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            total = np.bincount(self.where[found], self.weights[found] * np.repeat(np.repeat(weights, len(blocks)), sizes))
+            new = np.flatnonzero(total)
+            best, scores = np.concatenate([best, new]), np.concatenate([scores, total[new]])
+            top = np.lexsort((best, -scores))[:k]
+            best, scores, at, step = best[top], scores[top], at + step, 4 * step
+        return list(zip(scores.tolist(), best.tolist()))
 
 
 Verdict = tuple[float, list[int], list[float]]
@@ -175,6 +181,16 @@ def neighbours(index: ExampleIndex, texts: list[str | None], k: int) -> list[tup
     return [(index, same[tuple(sorted(c.items()))]) if c else (index.others, found[i]) for i, c in enumerate(counts)]
 
 
+def near_others(index: ExampleIndex, ids: pd.Series, texts: pd.Series, k: int) -> list[tuple[ExampleIndex | WordIndex, list[tuple[float, int]]]]:
+    """The nearest examples of every document other than the document itself."""
+    different = list(dict.fromkeys(texts))
+    found, out = dict(zip(different, neighbours(index, different, k + 1))), []
+    for doc_id, text in zip(ids, texts):
+        source, near = found[text]
+        out.append((source, [x for x in near if source.ids[x[1]] != doc_id][:k]))
+    return out
+
+
 def vote(index: ExampleIndex | WordIndex, near: list[tuple[float, int]]) -> float:
     """The distance-weighted share of toxic neighbours, with one neutral vote."""
     weights = np.array([1 / (1.05 - min(s, 1.0)) for s, _ in near])
@@ -210,32 +226,26 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return max(float(beta[0]), 1e-3), float(beta[1])
 
 
-def build_index(examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], k: int) -> ExampleIndex:
-    """Index (id, label, term counts) examples and calibrate the votes on them,
-    each example voting only for others."""
-    index = ExampleIndex(idf, np.array([]), np.array([]), {}, {}, 0.0, heads={t[:4] for t in idf})
+def build_index(examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float]) -> ExampleIndex:
+    """Index (id, label, term counts) examples."""
+    index = ExampleIndex(idf, np.array([]), np.array([]), {}, *[np.array([])] * 4, 0.0, heads={t[:4] for t in idf})
     rows = [(index.vector(counts), i, y) for i, y, counts in examples]
     index.silent_rate = rate([y for v, _, y in rows if not v])
     # Examples that share their heaviest terms lie together, which tightens the bounds.
     rows = sorted((r for r in rows if r[0]), key=lambda r: (sorted(r[0].items(), key=lambda x: (-x[1], x[0])), r[1]))
     index.ids = np.array([i for _, i, _ in rows], dtype=np.int64)
     index.labels = np.array([y for *_, y in rows], dtype=float)
-    lists: dict[str, list[tuple[int, float]]] = {}
-    for at, (vector, *_) in enumerate(rows):
-        for t, w in vector.items():
-            lists.setdefault(t, []).append((at, w))
+    index.rows = {t: row for row, t in enumerate(sorted({t for vector, *_ in rows for t in vector}))}
+    postings = sorted((index.rows[t], at, w) for at, (vector, *_) in enumerate(rows) for t, w in vector.items())
     blocks = -(-len(rows) // BLOCK)
-    for t, found in lists.items():
-        where, weights = np.array([a for a, _ in found]), np.array([w for _, w in found])
-        index.postings[t] = where, weights, np.searchsorted(where, np.arange(blocks + 1) * BLOCK)
-        index.block_max[t] = np.zeros(blocks)
-        np.maximum.at(index.block_max[t], where // BLOCK, weights)
-    votes = []
-    for at, (vector, *_) in enumerate(rows):
-        others = [x for x in index.nearest(vector, k + 1) if x[1] != at][:k]
-        votes.append(vote(index, others))
-    if votes:
-        index.slope, index.shift = fit_logistic(logit(np.array(votes)), index.labels)
+    term, index.where = np.array([p[0] for p in postings], dtype=int), np.array([p[1] for p in postings], dtype=int)
+    index.weights = np.array([p[2] for p in postings])
+    cell = term * blocks + index.where // BLOCK
+    last = np.searchsorted(cell, np.arange(len(index.rows) * blocks), "right").reshape(-1, blocks) if blocks else np.zeros((0, 0), dtype=int)
+    index.starts = np.column_stack([np.searchsorted(term, np.arange(len(index.rows))), last])
+    index.block_max = np.zeros(len(index.rows) * blocks)
+    np.maximum.at(index.block_max, cell, index.weights)
+    index.block_max = index.block_max.reshape(-1, max(blocks, 1))
     return index
 
 
@@ -248,7 +258,7 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
     if one label says so. Where all labels agree there are no terms to tell
     them apart, and every text gets their rate.
 
-    The examples are stored once. One task builds the index from them, which
+    The examples are stored once and calibrate the votes in parallel. One task builds the index from them, which
     ``max_examples`` bounds, so the driver only passes it on.
     """
     chosen = (
@@ -273,7 +283,7 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
             .where((F.col("toxic") + F.col("clean") >= 3)))
     total = sums.where("term = ''").first()
     if total is None or not total.toxic or not total.clean:
-        index = build_index([], {}, k)
+        index = build_index([], {})
         index.silent_rate = rate([1] * total.toxic + [0] * total.clean) if total else rate([])
         return index
     share = total.toxic / (total.toxic + total.clean)
@@ -296,13 +306,33 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int, k:
 
     def build(parts):
         rows = sorted((r for part in parts for r in part.itertuples(index=False)), key=lambda r: (r.doc_id, r.words))
-        index = build_index([(r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows], idf, k)
+        index = build_index([(r.doc_id, int(bool(r.toxic)), dict(zip(r.terms, r.counts))) for r in rows], idf)
         silent = [(r.doc_id, int(bool(r.toxic)), np.frombuffer(r.words, np.uint64), np.frombuffer(r.times, np.int32)) for r in rows if r.words]
-        index.others = WordIndex(silent, k) if silent else None
+        index.others = WordIndex(silent) if silent else None
         yield pd.DataFrame({"index": [pickle.dumps(index)]})
 
     rows = texts.mapInPandas(keep_terms, "doc_id long, toxic int, terms array<string>, counts array<int>, words binary, times binary")
-    return pickle.loads(rows.repartition(1).mapInPandas(build, "index binary").first()["index"])
+    index = pickle.loads(rows.repartition(1).mapInPandas(build, "index binary").first()["index"])
+    calibrate(index, texts, k)
+    return index
+
+
+def calibrate(index: ExampleIndex, examples: DataFrame, k: int) -> None:
+    """Fit how votes read as probabilities, each example voting only for others. One number for each example comes back."""
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def votes(parts):
+        for part in parts:
+            found = near_others(shared.value, part["doc_id"], part["text"], k)
+            yield pd.DataFrame({"by_terms": [source is shared.value for source, _ in found], "toxic": part["toxic"],
+                                "vote": [vote(source, near) if near else 0.5 for source, near in found]})
+
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = examples.repartition(tasks, "doc_id").mapInPandas(votes, "by_terms boolean, toxic int, vote double").toPandas()
+    for part, by_terms in ((index, True), (index.others, False)):
+        own = rows[rows["by_terms"] == by_terms].sort_values(["vote", "toxic"])
+        if part is not None and len(own):
+            part.slope, part.shift = fit_logistic(logit(own["vote"].to_numpy()), (own["toxic"] != 0).to_numpy(dtype=float))
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, k: int = 15) -> DataFrame:
@@ -320,12 +350,8 @@ def score_documents(documents: DataFrame, index: ExampleIndex, k: int = 15) -> D
     def run(parts):
         index = shared.value
         for part in parts:
-            texts = list(dict.fromkeys(part["text"]))
-            found, out = dict(zip(texts, neighbours(index, texts, k + 1))), []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
-                source, near = found[text]
-                near = [x for x in near if source.ids[x[1]] != doc_id][:k]
-                out.append(judge(source, near) if near else (index.silent_rate, [], []))
+            out = [judge(source, near) if near else (index.silent_rate, [], [])
+                   for source, near in near_others(index, part["doc_id"], part["text"], k)]
             scores = [x[0] for x in out]
             yield pd.DataFrame({"doc_id": part["doc_id"], "score": scores, "predicted": [int(s >= 0.5) for s in scores],
                                 "examples": [x[1] for x in out], "cosines": [x[2] for x in out]})
