@@ -87,16 +87,17 @@ def canonical_names(spellings: DataFrame) -> DataFrame:
     )
 
 
-def counts_by_value(per_link: DataFrame, names: DataFrame) -> DataFrame:
+def counts_by_value(per_link: DataFrame, names: DataFrame, each: tuple[str, ...] = ()) -> DataFrame:
     """Fold per-spelling counts into per-value counts.
 
     ``names`` maps ``dim, value`` to ``name``. Output ``dim, urlid, name, clicks,
     userid, first_id``; the owner is that of the group's lowest click id.
+    ``each`` names columns that the counts stay split by.
     """
     mapping = names.select("dim", "value", "name")
     return (
         per_link.join(mapping, ["dim", "value"])
-        .groupBy("dim", "urlid", "name")
+        .groupBy(*each, "dim", "urlid", "name")
         .agg(
             F.sum("clicks").alias("clicks"),
             F.min_by("userid", "first_id").alias("userid"),
@@ -131,14 +132,16 @@ def spelling_variants(clicks: DataFrame, dims=DIMENSIONS) -> DataFrame:
     return spellings.select("dim", F.col("value").alias("spelling"), "name", "clicks")
 
 
-def link_counts_one_pass(clicks: DataFrame, dims=DIMENSIONS, by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def link_counts_one_pass(clicks: DataFrame, dims=DIMENSIONS, by: tuple[str, ...] = (),
+                         each: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Day counts and per-spelling counts of distinct clicks in one aggregate.
 
     Each click becomes one day row and one row per dimension with a value;
     a single partially aggregated shuffle counts them all, and the result is
     materialised. Returns ``(daily, per_link)`` as :func:`daily_counts` and
     :func:`link_spellings` would, reading the clicks once instead of twice.
-    ``by`` names date columns that the day counts are split by as well.
+    ``by`` names date columns that the day counts are split by as well, and
+    ``each`` names columns that both results are split by.
     """
     from clickfold.schema import DAY
 
@@ -146,20 +149,20 @@ def link_counts_one_pass(clicks: DataFrame, dims=DIMENSIONS, by: tuple[str, ...]
     entries = [F.struct(F.lit("day").alias("dim"), F.to_date("date").alias("day"), none("string").alias("value"), *by)]
     entries += [F.struct(F.lit(d).alias("dim"), none("date").alias("day"), category_value(d).alias("value"),
                          *[none("date").alias(c) for c in by]) for d in dims]
-    rows = clicks.select("id", "urlid", "urluserid", F.inline(F.array(*entries))).where(
+    rows = clicks.select("id", "urlid", "urluserid", *each, F.inline(F.array(*entries))).where(
         (F.col("dim") == "day") | F.col("value").isNotNull()
     )
     both = cut_lineage(
-        rows.groupBy("dim", "urlid", "day", "value", *by).agg(
+        rows.groupBy("dim", "urlid", "day", "value", *by, *each).agg(
             F.count(F.lit(1)).alias("clicks"),
             F.min_by("urluserid", "id").alias("userid"),
             F.min("id").alias("first_id"),
         )
     )
     daily = both.where(F.col("dim") == "day").select(
-        "urlid", F.col("day").alias("date"), "clicks", "userid", "first_id", F.lit(DAY).alias("type"), *by
+        "urlid", F.col("day").alias("date"), "clicks", "userid", "first_id", F.lit(DAY).alias("type"), *by, *each
     )
     per_link = both.where(F.col("dim") != "day").select(
-        "dim", "urlid", "value", "clicks", "userid", "first_id"
+        "dim", "urlid", "value", "clicks", "userid", "first_id", *each
     )
     return daily, per_link

@@ -36,9 +36,9 @@ def daily_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _roll(counts: DataFrame, unit: str, type_code: int) -> DataFrame:
+def _roll(counts: DataFrame, unit: str, type_code: int, by: tuple[str, ...] = ()) -> DataFrame:
     return (
-        counts.groupBy("urlid", F.trunc("date", unit).alias("date"))
+        counts.groupBy(*by, "urlid", F.trunc("date", unit).alias("date"))
         .agg(
             F.sum("clicks").alias("clicks"),
             F.min_by("userid", "first_id").alias("userid"),
@@ -48,21 +48,21 @@ def _roll(counts: DataFrame, unit: str, type_code: int) -> DataFrame:
     )
 
 
-def monthly_counts(daily: DataFrame) -> DataFrame:
+def monthly_counts(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum day counts into months (first day of the month)."""
-    return _roll(daily, "month", MONTH)
+    return _roll(daily, "month", MONTH, by)
 
 
-def yearly_counts(monthly: DataFrame) -> DataFrame:
+def yearly_counts(monthly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum month counts into years (January 1)."""
-    return _roll(monthly, "year", YEAR)
+    return _roll(monthly, "year", YEAR, by)
 
 
-def grains_from_daily(daily: DataFrame) -> DataFrame:
-    """Day, month and year rows from day counts carrying ``first_id``."""
-    monthly = monthly_counts(daily)
-    yearly = yearly_counts(monthly)
-    cols = TIME_COLUMNS + ["first_id"]
+def grains_from_daily(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Day, month and year rows from day counts carrying ``first_id``, split by the columns ``by`` if given."""
+    monthly = monthly_counts(daily, by)
+    yearly = yearly_counts(monthly, by)
+    cols = [*by, *TIME_COLUMNS, "first_id"]
     return daily.select(*cols).unionByName(monthly.select(*cols)).unionByName(yearly.select(*cols))
 
 

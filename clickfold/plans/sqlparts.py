@@ -40,3 +40,18 @@ ENCODED = """enc AS (SELECT k.dim, CAST(arg_min(k.urluserid, k.id) AS INTEGER) A
                     d.id AS catid, CAST(count(*) AS BIGINT) AS clicks
              FROM k JOIN dict d ON d.dim = k.dim AND d.fkey = k.fkey
              GROUP BY k.dim, k.urlid, d.id)"""
+
+STORED_COUNTERS = "s AS (SELECT urlid, type, date, sum(clicks) AS clicks, min(userid) AS userid FROM link_counts WHERE type IN (1, 2, 3) GROUP BY ALL)"
+
+
+def counters_after_run(name: str, stored: str, lo: str, hi: str, today: str) -> str:
+    """CTEs for one run: the counters ``name`` after ids above ``lo`` up to ``hi`` were added to ``stored``."""
+    delta = " UNION ALL ".join(
+        f"SELECT urlid, {code} AS type, CAST({day} AS DATE) AS date, count(*) AS clicks, arg_min(urluserid, id) AS userid FROM c{name} GROUP BY 1, 2, 3"
+        for code, day in ((1, "date"), (2, "date_trunc('month', date)"), (3, "date_trunc('year', date)")))
+    return f"""c{name} AS (SELECT DISTINCT * FROM click_log WHERE id > {lo} AND id <= {hi}),
+d{name} AS ({delta}),
+{name} AS (SELECT CAST(coalesce(s.userid, d.userid) AS INTEGER) AS userid, urlid, type, date, CAST(coalesce(s.clicks, 0) + coalesce(d.clicks, 0) AS BIGINT) AS clicks
+  FROM {stored} s FULL OUTER JOIN d{name} d USING (urlid, type, date)
+  WHERE (s.clicks IS NOT NULL OR type <> 1 OR date >= DATE '{today}' - 30)
+    AND (type <> 1 OR date >= DATE '{today}' - 62) AND (type <> 2 OR date >= DATE '{today}' - INTERVAL 25 MONTH))"""

@@ -11,9 +11,11 @@ from clickfold.operators.dictionaries import name_order
 from clickfold.operators.numbering import number_rows
 from clickfold.plans.clock import run_clock
 from clickfold.plans.counting import CATEGORY_COUNTS_SQL
-from clickfold.session import new_work_dir, rows_frame
+from clickfold.schema import CATEGORY_KEY
+from clickfold.session import cut_lineage, new_work_dir, rows_frame
 from clickfold.streaming.common import WrittenIds, click_stream, run_available
-from clickfold.streaming.rollup import StreamingCounters, merge_owned
+from clickfold.streaming.rollup import StreamedTable, StreamingCounters
+
 
 def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Extend a dictionary that also tracks each value's lowest click id.
@@ -55,27 +57,35 @@ def extend_named(stored: DataFrame | None, spellings: DataFrame) -> tuple[DataFr
     return dictionary, mapping
 
 
+def add_categories(names: StreamedTable, counters: StreamingCounters, per_link: DataFrame, batch_id: int) -> None:
+    """Store what a micro-batch adds to the dictionaries and category counters.
+
+    ``per_link`` has its clicks per link and spelling. The dictionary is
+    committed before the counters that use it. A batch delivered again adds
+    only what it had not stored.
+    """
+    dictionary, mapping = extend_named(names.read(), spelling_totals(per_link))
+    mapping = cut_lineage(mapping)
+    if names.latest_version() < batch_id + 1:
+        names.commit(dictionary, batch_id)
+    if counters.latest_version() < batch_id + 1:
+        counters.add(per_link.join(mapping, ["dim", "value"]).groupBy(*CATEGORY_KEY)
+                     .agg(F.sum("clicks").alias("clicks"), F.min_by("userid", "first_id").alias("userid"),
+                          F.min("first_id").alias("first_id")), batch_id)
+
+
 def stream_categories(spark: SparkSession, source_dir: str, work: str, file_glob: str | None = None,
                       files_per_batch: int = 1) -> DataFrame:
     """Run the category stream over what is available; return named counters."""
     ids = WrittenIds(spark, f"{work}/counted")
-    counters = StreamingCounters(spark, f"{work}/category_counts")
-    names = StreamingCounters(spark, f"{work}/dictionaries", table="names")
+    counters = StreamingCounters(spark, f"{work}/category_counts", CATEGORY_KEY)
+    names = StreamedTable(spark, f"{work}/dictionaries", table="names")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counters.latest_version() >= batch_id + 1:
             return
         fresh = ids.write(ids.keep_new(narrow_for_counting(batch), batch_id), batch_id)
-        per_link = link_spellings(fresh)
-        dictionary, mapping = extend_named(names.read(), spelling_totals(per_link))
-        delta = (per_link.join(mapping, ["dim", "value"])
-                 .groupBy("dim", "urlid", "catid")
-                 .agg(F.sum("clicks").alias("clicks"), F.min_by("userid", "first_id").alias("userid"),
-                      F.min("first_id").alias("first_id")))
-        # The dictionary is committed first; counters last make the batch visible.
-        if names.latest_version() < batch_id + 1:
-            names.commit(dictionary, batch_id)
-        counters.commit(merge_owned(counters.read(), delta, ["dim", "urlid", "catid"]), batch_id)
+        add_categories(names, counters, link_spellings(fresh), batch_id)
 
     run_available(click_stream(spark, source_dir, file_glob, files_per_batch), handle,
                   f"{work}/checkpoint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.operators.rollups import DAY_ADMIT_DAYS, day_admitted, time_deltas
@@ -17,29 +17,12 @@ from clickfold.streaming.common import WrittenIds, click_stream, run_available
 
 COUNTER_COLUMNS = TIME_COLUMNS + ["first_id"]
 
+# After this many micro-batches a counter table is written as one folder again.
+FOLD_AFTER = 20
 
-def merge_owned(stored: DataFrame | None, delta: DataFrame, key: list[str]) -> DataFrame:
-    """Add delta clicks to stored rows; the owner is that of the lowest click id.
 
-    Files can arrive out of id order, so each row keeps its ``first_id`` and
-    the owner follows whichever side saw the lower id.
-    """
-    if stored is None:
-        return delta
-    s = stored.select(*key, *[F.col(c).alias(f"s_{c}") for c in ("userid", "clicks", "first_id")])
-    d = delta.select(*key, *[F.col(c).alias(f"d_{c}") for c in ("userid", "clicks", "first_id")])
-    j = s.join(d, key, "full_outer")
-    use_d = F.col("s_first_id").isNull() | (F.col("d_first_id") < F.col("s_first_id"))
-    return j.select(
-        *key,
-        F.when(use_d, F.col("d_userid")).otherwise(F.col("s_userid")).alias("userid"),
-        (F.coalesce("s_clicks", F.lit(0)) + F.coalesce("d_clicks", F.lit(0))).alias("clicks"),
-        F.least("s_first_id", "d_first_id").alias("first_id"),
-    )
-
-
-class StreamingCounters:
-    """One stored counter table, versioned per micro-batch."""
+class StreamedTable:
+    """A small stored table, written whole by every micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str, table: str = "counters"):
         self.store = VersionedStore(spark, root)
@@ -50,21 +33,55 @@ class StreamingCounters:
         return 0 if last is None else last["version"]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        if version is None:
-            last = self.store.latest()
-            if last is None:
-                return None
-            path = last["path"]
-        else:
-            path = self.store.version_path(version)
-        return self.store.spark.read.parquet(f"{path}/{self.table}")
+        record = self.store.latest() if version is None else self.store.commit_of(version)
+        if record is None:
+            return None
+        return self.store.spark.read.parquet(*[f"{folder}/{self.table}" for folder in record["parts"]])
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write the table for micro-batch ``batch_id`` to a fresh folder and record it."""
+    def commit(self, df: DataFrame, batch_id: int, others: tuple[str, ...] = (), **fields) -> None:
+        """Write ``df`` for micro-batch ``batch_id`` to a fresh folder; with the folders ``others`` it makes up the table.
+
+        What a stream starts from is committed as batch -1.
+        """
         version = int(batch_id) + 1
         path = self.store.new_version_path(version)
         df.write.mode("errorifexists").parquet(f"{path}/{self.table}")
-        self.store.record(version, path, stream_batch=batch_id)
+        self.store.record(version, path, stream_batch=batch_id, parts=[*others, path], **fields)
+
+
+class StreamingCounters(StreamedTable):
+    """Stored click counters, to which a micro-batch writes only what it adds.
+
+    Readers add up the folders that the newest commit record names. Each row
+    keeps its lowest click id, ``first_id``, and the owner is that of the
+    lowest, since files can arrive out of id order. ``opens`` says whether a
+    row may create its counter. A counter exists once any of its rows may: days
+    only grow too old, so clicks that came before that row may open it too.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str] = TIME_KEY):
+        super().__init__(spark, root)
+        self.key = key
+
+    def _total(self, rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*self.key)
+                .agg(F.min_by("userid", "first_id").alias("userid"), F.sum("clicks").alias("clicks"),
+                     F.min("first_id").alias("first_id"), F.bool_or("opens").alias("opens"))
+                .where("opens"))
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        rows = super().read(version)
+        return None if rows is None else self._total(rows)
+
+    def add(self, delta: DataFrame, batch_id: int, opens: Column | None = None, **fields) -> None:
+        """Add the counts of micro-batch ``batch_id``: the key, userid, clicks and first_id."""
+        rows = delta.select(*self.key, "userid", "clicks", "first_id", (F.lit(True) if opens is None else opens).alias("opens"))
+        last = self.store.latest()
+        folders = [] if last is None else last["parts"]
+        if len(folders) < FOLD_AFTER:
+            self.commit(rows, batch_id, tuple(folders), **fields)
+        else:
+            self.commit(self._total(super().read().unionByName(rows)), batch_id, **fields)
 
 
 def _time_counter_handler(spark: SparkSession, work: str, as_of, admit_days: int):
@@ -82,17 +99,7 @@ def _time_counter_handler(spark: SparkSession, work: str, as_of, admit_days: int
         clock = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         fresh = ids.write(ids.keep_new(batch.select("id", "date", "urlid", "urluserid"), batch_id),
                           batch_id)
-        stored = counters.read()
-        delta = time_deltas(fresh).select(*COUNTER_COLUMNS)
-        merged = merge_owned(stored, delta, TIME_KEY)
-        if stored is not None:
-            # A day row exists already, or is new and recent enough to admit.
-            known = stored.select(*TIME_KEY, F.lit(True).alias("_known"))
-            merged = merged.join(known, TIME_KEY, "left").where(
-                F.col("_known").isNotNull() | day_admitted(clock, admit_days)).drop("_known")
-        else:
-            merged = merged.where(day_admitted(clock, admit_days))
-        counters.commit(merged, batch_id)
+        counters.add(time_deltas(fresh).select(*COUNTER_COLUMNS), batch_id, day_admitted(clock, admit_days))
 
     return handle, counters
 
@@ -144,7 +151,7 @@ def stream_daily_totals(spark: SparkSession, source_dir: str, work: str,
                         file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Site-wide clicks per calendar day from a click stream; late clicks included."""
     ids = WrittenIds(spark, f"{work}/counted")
-    totals = StreamingCounters(spark, f"{work}/daily_totals")
+    totals = StreamedTable(spark, f"{work}/daily_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if totals.latest_version() >= batch_id + 1:

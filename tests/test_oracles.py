@@ -11,6 +11,7 @@ from clickfold.plans import arrivals, counting, ingest, pages, reports, runs, sc
 from clickfold.streaming import categories as stream_categories
 from clickfold.streaming import ingest as stream_ingest
 from clickfold.streaming import rollup as stream_rollup
+from clickfold.streaming import takeover
 
 TABLES = ["click_log", "click_arrivals", "short_links", "link_counts", "link_category_counts", "category_names", "run_ledger"]
 
@@ -42,6 +43,7 @@ CASES = [
     (arrivals, "time_counters_rebuild"), (arrivals, "click_delay_profile"),
     (pages, "link_statistics_pages"), (pages, "site_statistics_panel"),
     (runs, "consecutive_scheduled_runs"), (runs, "incremental_category_run"),
+    (runs, "failed_run_recount"), (takeover, "stream_takeover"),
     (stream_rollup, "stream_rollup"), (stream_rollup, "stream_site_daily_totals"),
     (stream_categories, "stream_category_rollup"), (stream_ingest, "stream_click_ingest"),
 ]

@@ -4,13 +4,17 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from clickfold.operators.categories import category_counts
-from clickfold.plans.pipelines import backfill
+from clickfold.operators.categories import category_counts, narrow_for_counting
+from clickfold.operators.retention import expire_counters
+from clickfold.plans.pipelines import backfill, fold_batch
+from clickfold.plans.scheduled import load_state
 from clickfold.schema import CLICK_COLUMNS
 from clickfold.sources.clicks import distinct_clicks, ingest_clicks
+from clickfold.streaming import rollup
 from clickfold.streaming.categories import stream_categories
 from clickfold.streaming.ingest import stream_ingest
 from clickfold.streaming.rollup import stream_daily_totals, stream_time_counters
+from clickfold.streaming.takeover import TakenOver, take_over
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -116,3 +120,34 @@ def test_written_ids_open_only_overlapping_folders(spark, tmp_path):
     fresh = ids.keep_new(batch([5, 7, 105, 110, 121]), 4)
     assert _rows(fresh) == [(105,), (121,)]
     assert _rows(ids.all()) == [(1,), (5,), (7,), (10,), (100,), (110,), (120,)]
+
+
+def test_stream_continues_scheduled_runs_and_ignores_repeated_batches(spark, data_root, tmp_path, monkeypatch):
+    tables = str(data_root / "odd")
+    clicks, staged = _split(spark, data_root, tmp_path, parts=3)
+    source, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    state = load_state(spark, tables)
+    # Tables are written as one again within this short stream.
+    monkeypatch.setattr(rollup, "FOLD_AFTER", 2)
+    _land(spark, staged, source, 2)
+    take_over(spark, state, source, work, AS_OF)
+    for part in (0, 1):
+        _land(spark, staged, source, part)
+    final = take_over(spark, state, source, work, AS_OF)
+    checkpoint = state.ledger.agg(F.max("last_statid")).first()[0]
+    fresh = distinct_clicks(narrow_for_counting(clicks.where(F.col("id") > checkpoint)))
+    expected = fold_batch(state, fresh, AS_OF)
+    core = expected.time_counters.where("type in (1, 2, 3)")
+    assert _rows(final) == _rows(expire_counters(core, AS_OF))
+
+    after = TakenOver(spark, work)
+    per_dimension = lambda counts: _rows(counts.groupBy("dim").agg(F.sum("clicks"), F.count(F.lit(1))))
+    assert per_dimension(after.categories.read()) == per_dimension(expected.category_counts)
+    names = {tuple(r) for r in after.names.read().select("dim", "id", "name").collect()}
+    assert {tuple(r) for r in state.dictionaries.select("dim", "id", "name").collect()} <= names
+
+    # The last batch delivered again changes nothing.
+    last = after.times.latest_version() - 1
+    after.count(clicks, last, AS_OF)
+    assert after.times.latest_version() == last + 1
+    assert _rows(take_over(spark, state, source, work, AS_OF)) == _rows(final)
