@@ -75,7 +75,7 @@ def add_categories(names: StreamedTable, counters: StreamingCounters, per_link:
 
 
 def stream_categories(spark: SparkSession, source_dir: str, work: str, file_glob: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Run the category stream over what is available; return named counters."""
     ids = WrittenIds(spark, f"{work}/counted")
     counters = StreamingCounters(spark, f"{work}/category_counts", CATEGORY_KEY)

@@ -11,10 +11,17 @@ from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.store import VersionedStore
 
 
+# Bytes of click files that a micro-batch takes, and one file at least.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
 def click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Click files as a stream, read under the declared schema (no inference).
 
+    A micro-batch takes files of ``BATCH_BYTES`` together, or ``files_per_batch``
+    files if given. Every micro-batch has a fixed cost for its commits, so their
+    number follows the size of the log and not the number of its files.
     ``file_glob`` picks one file of ``source_dir``. A table stored under that
     name as a folder of part files is read part by part.
     """
@@ -23,8 +30,8 @@ def click_stream(spark: SparkSession, source_dir: str, file_glob: str | None = N
         files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         if files.exists(path) and files.getFileStatus(path).isDirectory():
             source_dir, file_glob = f"{source_dir}/{file_glob}", None
-    reader = (spark.readStream.schema(CLICK_SCHEMA)
-              .option("maxFilesPerTrigger", int(files_per_batch)))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", int(files_per_batch))
+    reader = spark.readStream.schema(CLICK_SCHEMA).option(*limit)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
@@ -80,8 +87,8 @@ class WrittenIds:
         The earlier ids are read only within the batch's id range, which
         row-group statistics on the sorted files turn into a narrow scan.
         """
-        rows = distinct_clicks(rows)
         lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+        rows = distinct_clicks(rows)
         if lo is None:
             return rows
         prior = self.earlier(batch_id, (lo, hi))

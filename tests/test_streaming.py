@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickfold.operators.categories import category_counts, narrow_for_counting
@@ -40,11 +41,11 @@ def test_time_counters_survive_a_restart(spark, data_root, tmp_path):
     source, work = str(tmp_path / "landing"), str(tmp_path / "work")
     for part in (0, 1):
         _land(spark, staged, source, part)
-    stream_time_counters(spark, source, work, AS_OF)
+    stream_time_counters(spark, source, work, AS_OF, files_per_batch=1)
     for part in (2, 3):
         _land(spark, staged, source, part)
-    final = stream_time_counters(spark, source, work, AS_OF)
-    again = stream_time_counters(spark, source, work, AS_OF)
+    final = stream_time_counters(spark, source, work, AS_OF, files_per_batch=1)
+    again = stream_time_counters(spark, source, work, AS_OF, files_per_batch=1)
     expected, _ = backfill(clicks, AS_OF)
     assert _rows(final) == _rows(expected.time_counters)
     assert _rows(again) == _rows(final)
@@ -55,23 +56,36 @@ def test_daily_totals_and_categories_match_batch(spark, data_root, tmp_path):
     source = str(tmp_path / "landing")
     for part in range(3):
         _land(spark, staged, source, part)
-    daily = stream_daily_totals(spark, source, str(tmp_path / "daily"))
+    daily = stream_daily_totals(spark, source, str(tmp_path / "daily"), files_per_batch=1)
     want = distinct_clicks(clicks).groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
     assert _rows(daily) == _rows(want)
-    cats = stream_categories(spark, source, str(tmp_path / "cats"))
+    cats = stream_categories(spark, source, str(tmp_path / "cats"), files_per_batch=1)
     want = category_counts(distinct_clicks(clicks)).select("dim", "userid", "urlid", "name", "clicks")
     assert _rows(cats) == _rows(want)
 
 
+STREAMS = {
+    "categories": lambda spark, tables, source, work: stream_categories(spark, source, work),
+}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_small_files_share_a_micro_batch(spark, data_root, tmp_path, job):
+    tables, source, work = str(data_root / "odd"), str(tmp_path / "landing"), tmp_path / "work"
+    spark.read.parquet(f"{tables}/click_log.parquet").select(*CLICK_COLUMNS).repartition(6).write.parquet(source)
+    assert STREAMS[job](spark, tables, source, str(work)).count() > 0
+    assert [f.name for f in (work / "checkpoint" / "offsets").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def test_ingest_writes_each_click_once(spark, data_root, tmp_path):
     clicks, staged = _split(spark, data_root, tmp_path, parts=2)
     source, work = str(tmp_path / "landing"), str(tmp_path / "work")
     _land(spark, staged, source, 0)
-    stream_ingest(spark, source, work, AS_OF)
+    stream_ingest(spark, source, work, AS_OF, files_per_batch=1)
     _land(spark, staged, source, 1)
     # A replayed export: the first file lands again.
     _land(spark, staged, source, 0)
-    got = stream_ingest(spark, source, work, AS_OF)
+    got = stream_ingest(spark, source, work, AS_OF, files_per_batch=1)
     valid, _ = ingest_clicks(clicks, AS_OF)
     assert got.count() == got.select("id").distinct().count()
     assert _rows(got) == _rows(valid)
@@ -130,10 +144,10 @@ def test_stream_continues_scheduled_runs_and_ignores_repeated_batches(spark, dat
     # Tables are written as one again within this short stream.
     monkeypatch.setattr(rollup, "FOLD_AFTER", 2)
     _land(spark, staged, source, 2)
-    take_over(spark, state, source, work, AS_OF)
+    take_over(spark, state, source, work, AS_OF, files_per_batch=1)
     for part in (0, 1):
         _land(spark, staged, source, part)
-    final = take_over(spark, state, source, work, AS_OF)
+    final = take_over(spark, state, source, work, AS_OF, files_per_batch=1)
     checkpoint = state.ledger.agg(F.max("last_statid")).first()[0]
     fresh = distinct_clicks(narrow_for_counting(clicks.where(F.col("id") > checkpoint)))
     expected = fold_batch(state, fresh, AS_OF)
@@ -150,4 +164,4 @@ def test_stream_continues_scheduled_runs_and_ignores_repeated_batches(spark, dat
     last = after.times.latest_version() - 1
     after.count(clicks, last, AS_OF)
     assert after.times.latest_version() == last + 1
-    assert _rows(take_over(spark, state, source, work, AS_OF)) == _rows(final)
+    assert _rows(take_over(spark, state, source, work, AS_OF, files_per_batch=1)) == _rows(final)
