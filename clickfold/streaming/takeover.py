@@ -57,7 +57,7 @@ class TakenOver:
 
 
 def take_over(spark: SparkSession, state: RollupState, source_dir: str, work: str, as_of=None,
-              file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+              file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Count the clicks above the last run's checkpoint from a stream of files; returns the time counters.
 
     Called again with the same ``work`` folder, it goes on with the files that
