@@ -67,6 +67,7 @@ def test_daily_totals_and_categories_match_batch(spark, data_root, tmp_path):
 STREAMS = {
     "categories": lambda spark, tables, source, work: stream_categories(spark, source, work),
     "takeover": lambda spark, tables, source, work: take_over(spark, load_state(spark, tables), source, work, AS_OF),
+    "ingest": lambda spark, tables, source, work: stream_ingest(spark, source, work, AS_OF),
 }
 
 
