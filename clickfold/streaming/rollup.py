@@ -105,7 +105,7 @@ def _time_counter_handler(spark: SparkSession, work: str, as_of, admit_days: int
 
 
 def stream_time_counters(spark: SparkSession, source_dir: str, work: str, as_of,
-                         file_glob: str | None = None, files_per_batch: int = 1,
+                         file_glob: str | None = None, files_per_batch: int | None = None,
                          admit_days: int = DAY_ADMIT_DAYS) -> DataFrame:
     """Run the time-counter stream over what is available; return the counters.
 
