@@ -69,6 +69,7 @@ STREAMS = {
     "takeover": lambda spark, tables, source, work: take_over(spark, load_state(spark, tables), source, work, AS_OF),
     "ingest": lambda spark, tables, source, work: stream_ingest(spark, source, work, AS_OF),
     "time counters": lambda spark, tables, source, work: stream_time_counters(spark, source, work, AS_OF),
+    "daily totals": lambda spark, tables, source, work: stream_daily_totals(spark, source, work),
 }
 
 
