@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from clickfold.__main__ import main
 from clickfold.operators.categories import link_counts_one_pass
-from clickfold.plans import runs
+from clickfold.plans import counting, runs, scheduled
 from clickfold.plans.arrivals import counters_by_arrival, with_arrival
-from clickfold.plans.pipelines import incremental_run
+from clickfold.plans.pipelines import empty_state, fold_batch, incremental_run
 from clickfold.plans.scheduled import commit_run, load_state, replay_safety_check, rollback_run, rollup_state_write
 from clickfold.session import rows_frame
+from clickfold.sources import store as stores
 from clickfold.sources.store import RollupStore
 from clickfold.sources.tables import read_clicks
 from tests.test_boundaries import _empty_state, _ledger
@@ -138,3 +139,19 @@ def test_scheduled_runs_from_the_command_line_continue(spark, data_root, tmp_pat
     assert store.latest()["version"] == 2 and years(1) == years(2)
     with pytest.raises(SystemExit):
         main(["clicks_daily", str(data_root / "sf0.001"), "--state-dir", str(tmp_path)])
+
+
+def _one_by_one(spark, clicks, span, runs):
+    state = empty_state(spark)
+    for run in range(runs):
+        state = fold_batch(state, clicks.where(F.col("id").between(run * span + 1, (run + 1) * span)), "2026-01-01")
+    return state
+
+
+def test_time_counters_of_runs_counted_side_by_side(spark):
+    clicks = log(spark, [(i, TODAY - dt.timedelta(days=i % 45), i % 3 + 1, i) for i in range(1, 60)])
+    time, runs_made = scheduled._drain_time_counters(clicks, "2026-01-01", 20)
+    assert runs_made == 3 and counters(time) == counters(_one_by_one(spark, clicks, 20, 3).time_counters)
+    # However short the runs, the log is read in a few groups.
+    many, groups = scheduled.run_groups(clicks, 1)
+    assert many == 59 and len(groups) == scheduled.RUN_GROUPS
