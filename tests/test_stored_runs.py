@@ -155,3 +155,14 @@ def test_time_counters_of_runs_counted_side_by_side(spark):
     # However short the runs, the log is read in a few groups.
     many, groups = scheduled.run_groups(clicks, 1)
     assert many == 59 and len(groups) == scheduled.RUN_GROUPS
+
+
+def test_dictionaries_of_runs_counted_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(scheduled, "RUN_GROUPS", 1)
+    clicks = log(spark, [(i, TODAY, i % 3 + 1, i) for i in range(1, 60)])
+    # Later runs bring names that sort before those of earlier runs.
+    clicks = clicks.withColumn("browser", F.format_string("%s%02d", F.when(F.col("id") % 2 == 0, "b").otherwise("B"), F.lit(30) - F.expr("id div 2")))
+    counts, names = scheduled._drain_categories(clicks, 20)
+    state = _one_by_one(spark, clicks, 20, 3)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(names) == rows(state.dictionaries) and rows(counts) == rows(state.category_counts)
