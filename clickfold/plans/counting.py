@@ -322,12 +322,12 @@ def storage_reduction_bytes(spark: SparkSession, tables_dir: str, as_of=None) ->
     ledger) is written as stored tables and the sizes of both sides' data files
     are summed. One row: ``raw_bytes, rollup_bytes, ratio``.
     """
-    from clickfold.sources.store import write_rollup_tables
+    from clickfold.sources.store import parts_for, write_rollup_tables
     from clickfold.sources.tables import table_path
 
     state, _ = backfill(read_clicks(spark, tables_dir), run_clock(spark, as_of))
     out = f"{new_work_dir(spark, 'storage')}/tables"
-    write_rollup_tables(state, out)
+    write_rollup_tables(state, out, parts_for(state.time_counters))
     raw = parquet_bytes(spark, table_path(tables_dir, "click_log")).agg(F.sum("length").alias("b"))
     rolled = parquet_bytes(spark, out).agg(F.sum("length").alias("b"))
     both = raw.select(F.col("b").alias("raw_bytes")).unionByName(

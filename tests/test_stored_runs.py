@@ -166,3 +166,11 @@ def test_dictionaries_of_runs_counted_side_by_side(spark, monkeypatch):
     state = _one_by_one(spark, clicks, 20, 3)
     rows = lambda df: sorted(tuple(r) for r in df.collect())
     assert rows(names) == rows(state.dictionaries) and rows(counts) == rows(state.category_counts)
+
+
+def test_stored_bytes_are_measured_on_tables_in_parts(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(stores, "ROWS_PER_PART", 1000)
+    monkeypatch.setattr(stores, "write_rollup_tables", lambda state, path, parts=1, write=stores.write_rollup_tables: (written.append(parts), write(state, path, parts)))
+    row = counting.storage_reduction_bytes(spark, str(data_root / "sf0.001")).first()
+    assert written[0] > 1 and row.rollup_bytes > 0
