@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickfold.__main__ import main
+from clickfold.operators.batching import purge_ends
 from clickfold.operators.categories import link_counts_one_pass
 from clickfold.plans import counting, runs, scheduled
 from clickfold.plans.arrivals import counters_by_arrival, with_arrival
@@ -174,3 +175,41 @@ def test_stored_bytes_are_measured_on_tables_in_parts(spark, data_root, monkeypa
     monkeypatch.setattr(stores, "write_rollup_tables", lambda state, path, parts=1, write=stores.write_rollup_tables: (written.append(parts), write(state, path, parts)))
     row = counting.storage_reduction_bytes(spark, str(data_root / "sf0.001")).first()
     assert written[0] > 1 and row.rollup_bytes > 0
+
+
+def test_a_backlog_counted_side_by_side_leaves_the_versions_of_single_runs(spark, data_root, tmp_path, monkeypatch):
+    tables, rows = str(data_root / "sf0.001"), lambda df: sorted(tuple(r) for r in df.collect())
+    clicks = read_clicks(spark, tables).where(F.col("id") % 40 != 9)
+    one, many = RollupStore(spark, str(tmp_path / "one")), RollupStore(spark, str(tmp_path / "many"), parts=3)
+    while (result := scheduled.next_run(one, tables, clicks, "2026-01-01 00:00:00", 600)).bounds.pending:
+        commit_run(one, result, None)
+    # The second group starts from the state that the first one left.
+    monkeypatch.setattr(scheduled, "RUNS_AT_ONCE", 4)
+    taken = scheduled.run_until_counted(many, tables, clicks, "2026-01-01 00:00:00", 600)
+    assert len(taken) == one.latest()["version"] == many.latest()["version"] == 6
+    for version in range(1, 7):
+        a, b = one.commit_of(version), many.commit_of(version)
+        assert [a[c] for c in ("applied_through", "purged_through", "expired_at")] == [b[c] for c in ("applied_through", "purged_through", "expired_at")]
+        if version in (1, 3, 4, 5, 6):
+            a, b = one.read(version), many.read(version)
+            for name in stores.STATE_TABLES:
+                assert rows(getattr(a, name)) == rows(getattr(b, name)), (version, name)
+
+
+def test_a_long_backlog_is_counted_in_a_few_groups(spark, data_root, tmp_path, monkeypatch):
+    written, write = [], stores.write_rollup_tables
+    monkeypatch.setattr(stores, "write_rollup_tables", lambda state, path, parts=1: (written.append(path), write(state, path, parts)))
+    got = scheduled.drain_backlog(spark, str(data_root / "sf0.001"), span=100, state_dir=str(tmp_path))
+    # 33 runs; the tables before them and after the last one are stored, not those of every run.
+    assert got.count() == 33 and len(written) == 2
+
+
+@pytest.mark.parametrize("gap", [1, 3, 900])
+def test_purges_of_runs_start_at_the_lowest_id_left(spark, gap):
+    ids = [i for i in range(5, 6000) if i % 1000 >= gap or i == 5]
+    clicks, low, expected = log(spark, [(1, TODAY, 1, 1)]).select(F.explode(F.lit(ids)).alias("id")), 5, []
+    ends = list(range(2500, 5999, 500)) + [5999]
+    for end in ends:
+        expected.append(min(low + 500, end))
+        low = min((i for i in ids if i > expected[-1]), default=None)
+    assert purge_ends(clicks, 5, ends, 500) == expected
