@@ -19,7 +19,7 @@ from clickfold.operators.rollups import all_grains, daily_counts, monthly_counts
 from clickfold.plans.clock import run_clock
 from clickfold.plans.pipelines import backfill
 from clickfold.schema import CLICK_COLUMNS, TIME_COLUMNS
-from clickfold.session import new_work_dir
+from clickfold.session import cut_lineage, new_work_dir, shuffles_sized_for
 from clickfold.sources.clicks import distinct_clicks
 from clickfold.sources.store import RollupStore
 from clickfold.sources.tables import read_clicks
@@ -282,20 +282,24 @@ SELECT raw_rows, time_rows, category_rows, dictionary_rows,
 
 
 def storage_reduction_ratio(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """How many raw click rows each rollup row replaces."""
+    """How many raw click rows each rollup row replaces.
+
+    The number of tasks grows with the log, so none needs more memory on a longer one.
+    """
     as_of = run_clock(spark, as_of)
-    distinct = _distinct(spark, tables_dir)
-    per_link = link_spellings(distinct)
-    parts = [
-        distinct.select(F.lit("raw_rows").alias("k")),
-        all_grains(distinct, as_of).select(F.lit("time_rows").alias("k")),
-        category_counts(distinct).select(F.lit("category_rows").alias("k")),
-        build_dictionaries(spelling_totals(per_link)).select(F.lit("dictionary_rows").alias("k")),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = union.groupBy().pivot("k", ["raw_rows", "time_rows", "category_rows", "dictionary_rows"]).count()
+    with shuffles_sized_for(spark, read_clicks(spark, tables_dir).count()):
+        distinct = _distinct(spark, tables_dir)
+        per_link = link_spellings(distinct)
+        parts = [
+            distinct.select(F.lit("raw_rows").alias("k")),
+            all_grains(distinct, as_of).select(F.lit("time_rows").alias("k")),
+            category_counts(distinct).select(F.lit("category_rows").alias("k")),
+            build_dictionaries(spelling_totals(per_link)).select(F.lit("dictionary_rows").alias("k")),
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        counts = cut_lineage(union.groupBy().pivot("k", ["raw_rows", "time_rows", "category_rows", "dictionary_rows"]).count())
     filled = counts.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                              for c in ["raw_rows", "time_rows", "category_rows", "dictionary_rows"]])
     rollup = F.col("time_rows") + F.col("category_rows") + F.col("dictionary_rows")

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickfold import session
 from clickfold.__main__ import main
 from clickfold.operators.batching import purge_ends
 from clickfold.operators.categories import link_counts_one_pass
@@ -213,3 +214,12 @@ def test_purges_of_runs_start_at_the_lowest_id_left(spark, gap):
         expected.append(min(low + 500, end))
         low = min((i for i in ids if i > expected[-1]), default=None)
     assert purge_ends(clicks, 5, ends, 500) == expected
+
+
+def test_a_longer_log_is_dealt_into_more_tasks(spark, data_root, monkeypatch):
+    seen, cut = [], counting.cut_lineage
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(counting, "cut_lineage", lambda df: (seen.append(spark.conf.get("spark.sql.shuffle.partitions")), cut(df))[1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    row = counting.storage_reduction_ratio(spark, str(data_root / "sf0.001")).first()
+    assert row.raw_rows == 3200 and seen == ["33"] and spark.conf.get("spark.sql.shuffle.partitions") == before
