@@ -14,11 +14,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.llm.components import connected_components
-from clickfold.session import cut_lineage
+from clickfold.session import cut_lineage, small_batches
 
 SHINGLE, PERCENT = 5, 80
 #: A shingle that so many documents share comes last in the common order.
@@ -104,15 +104,15 @@ def meet_by_size(postings: DataFrame) -> DataFrame:
     smallest ids of neighbouring bands meet: n documents make n - 1 edges at most.
     """
     band = F.floor(F.log("n_shingles") / math.log(100 / PERCENT) + 1e-9).alias("band")
-    rows = postings.select("doc_id", "shingle", band)
-    least = rows.groupBy("shingle", "band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
-    within = rows.join(least.where("n > 1"), ["shingle", "band"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    below = least.select("shingle", (F.col("band") + 1).alias("band"), F.col("b").alias("a"))
-    return within.unionByName(least.join(below, ["shingle", "band"]).select("a", "b")).distinct()
+    bands = Window.partitionBy("shingle").orderBy("band")
+    least, below = F.min("doc_id").over(bands.rangeBetween(0, 0)), F.min("doc_id").over(bands.rangeBetween(-1, -1))
+    met = postings.select("doc_id", "shingle", band).select(F.col("doc_id").alias("a"), least.alias("least"), below.alias("below"))
+    ends = F.array("least", F.when(F.col("a") == F.col("least"), F.col("below")))
+    return met.select("a", F.explode(ends).alias("b")).where("a <> b").distinct()
 
 
 def candidate_edges(described: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect any two documents which may link.
+    """Edges (a, b) that connect any two different sets which may link, each by its smallest id.
 
     Linked documents have a shingle in common among the first of both, in any
     order of shingles. Frequent shingles come last in the order: they only
@@ -120,23 +120,20 @@ def candidate_edges(described: DataFrame) -> DataFrame:
 
     A document that links shares all but a fifth of its shingles with one
     other. If more than that many of its first shingles are its own, it is left out.
+
+    The first shingles are dealt out once by shingle, and only those that
+    several documents have are dealt out again, by document.
     """
-    first = described.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+    different = described.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "n_shingles").distinct()
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100)
-    sizes = described.select("doc_id", spare.alias("spare"), F.size("first").alias("size"))
-    for _ in range(2):  # what only documents left out had in common is one document's own the second time
-        # Dealt out once, for the counts and for the join with them. A document has a shingle once, so no shingle holds many rows.
-        first = first.repartition("shingle")
-        shared = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        postings = cut_lineage(first.join(shared, "shingle"))
-        able = (postings.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared")).join(sizes, "doc_id")
-                .where(F.col("size") - F.col("shared") <= F.col("spare")).select("doc_id").distinct())
-        postings = postings.join(cut_lineage(able), "doc_id")
-        first = postings.drop("n")
-    frequent = postings.where(F.col("n") >= FREQUENT)
-    short = (frequent.groupBy("doc_id").agg(F.count(F.lit(1)).alias("frequent")).join(sizes, "doc_id")
-             .where(F.col("size") - F.col("frequent") <= F.col("spare")).select("doc_id").distinct())
-    return meet_by_size(postings.where(F.col("n") < FREQUENT)).unionByName(meet_by_size(frequent.join(short, "doc_id")))
+    holders, own = Window.partitionBy("shingle"), Window.partitionBy("doc_id", "n_shingles")
+    frequent = F.col("n") >= FREQUENT
+    postings = (described.select("doc_id", "n_shingles", (F.size("first") - spare).alias("needed"), F.explode("first").alias("shingle"))
+                .withColumn("n", F.count(F.lit(1)).over(holders)).where("n > 1")
+                .join(different, ["doc_id", "n_shingles"])
+                .withColumns({"shared": F.count(F.lit(1)).over(own), "frequent": F.count(F.when(frequent, 1)).over(own)})
+                .where((F.col("shared") >= F.col("needed")) & (~frequent | (F.col("frequent") >= F.col("needed")))))
+    return meet_by_size(postings)
 
 
 def linked_in_tile(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -204,7 +201,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Rows without an id keep a null component. Rows that repeat an id count as
     one document with all their links.
     """
-    described = cut_lineage(describe(documents))
+    with small_batches(documents.sparkSession):
+        described = cut_lineage(describe(documents))
     known = described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     groups = cut_lineage(connected_components(candidate_edges(known)))
     equal = (known.join(known.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"),
