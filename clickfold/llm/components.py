@@ -15,9 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and for smaller neighbours, until they form stars. The number of passes
     grows with the logarithm of the longest path, and no pass makes more edges
     than it was given. Loops and nulls are ignored.
+
+    Edges form stars once no id has two smaller neighbours, or a smaller and a
+    larger one. A further pass would draw the same edges again.
     """
     stars = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -26,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = (larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         stars = cut_lineage(smaller)
-        now = tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if now == before:
+        ends = stars.select("a", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+            stars.select(F.col("b").alias("a"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+        met = ends.groupBy("a").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+        if not met.where("smaller > 1 or smaller = 1 and larger = 1").count():
             return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
                 stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = now
